@@ -31,12 +31,10 @@ def latest_loads(ledger: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger stored at ``path``; a missing ledger reads as empty."""
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception as err:  # a ledger that was never written
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        raise
+    from grantflow.sources.store import path_exists
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
 def record_loads(loads: DataFrame, path: str) -> None:
