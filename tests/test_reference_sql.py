@@ -6,6 +6,8 @@ import pytest
 
 from compare import assert_same_rows, duck_rows, spark_rows
 from conftest import data_dir, duck_for
+from grantflow.plans import calls_sql as CS
+from grantflow.plans import feeds as K
 from grantflow.plans import participation_sql as PS
 from grantflow.plans import reports as R
 
@@ -22,6 +24,33 @@ CASES = {
     "attach_projects": (R.attach_projects_at, PS.ATTACH_PROJECTS_SQL),
     "country_names": (R.country_names_at, PS.COUNTRY_NAMES_SQL),
     "entity_links": (R.entity_links_at, PS.ENTITY_LINKS_SQL),
+    "read_call_feed": (K.read_call_feed_at, CS.READ_CALL_FEED_SQL),
+    "flatten_topics": (K.flatten_topics_at, CS.FLATTEN_TOPICS_SQL),
+    "pillar_topics": (K.pillar_topics_at, CS.PILLAR_TOPICS_SQL),
+    "topic_actions": (K.topic_actions_at, CS.TOPIC_ACTIONS_SQL),
+    "calls_table": (K.calls_table_at, CS.CALLS_TABLE_SQL),
+    "new_calls": (K.new_calls_at, CS.NEW_CALLS_SQL),
+    "new_calls_count": (K.new_calls_count_at, CS.NEW_CALLS_COUNT_SQL),
+    "latest_snapshot": (K.latest_snapshot_at, CS.LATEST_SNAPSHOT_SQL),
+    "removed_calls": (K.removed_calls_at, CS.REMOVED_CALLS_SQL),
+    "repeated_topics": (K.repeated_topics_at, CS.REPEATED_TOPICS_SQL),
+    "cluster_topic_counts": (K.cluster_topic_counts_at, CS.CLUSTER_TOPIC_COUNTS_SQL),
+    "new_calls_by_cluster": (K.new_calls_by_cluster_at, CS.NEW_CALLS_BY_CLUSTER_SQL),
+    "open_calls_on_date": (K.open_calls_on_date_at, CS.OPEN_CALLS_ON_DATE_SQL),
+    "topic_dates": (K.topic_dates_at, CS.TOPIC_DATES_SQL),
+    "call_identifier_parts": (K.call_identifier_parts_at, CS.CALL_IDENTIFIER_PARTS_SQL),
+    "topic_destinations": (K.topic_destinations_at, CS.TOPIC_DESTINATIONS_SQL),
+    "cluster_attributes": (K.cluster_attributes_at, CS.CLUSTER_ATTRIBUTES_SQL),
+    "snapshot_history": (K.snapshot_history_at, CS.SNAPSHOT_HISTORY_SQL),
+    "topic_first_seen": (K.topic_first_seen_at, CS.TOPIC_FIRST_SEEN_SQL),
+    "call_years": (K.call_years_at, CS.CALL_YEARS_SQL),
+    "call_calendar": (K.call_calendar_at, CS.CALL_CALENDAR_SQL),
+    "assign_calendar_years": (K.assign_calendar_years_at, CS.ASSIGN_CALENDAR_YEARS_SQL),
+    "calendar_bars": (K.calendar_bars_at, CS.CALENDAR_BARS_SQL),
+    "calendar_extent": (K.calendar_extent_at, CS.CALENDAR_EXTENT_SQL),
+    "calendar_month_bands": (K.calendar_month_bands_at, CS.CALENDAR_MONTH_BANDS_SQL),
+    "calendar_year_boundaries": (K.calendar_year_boundaries_at, CS.CALENDAR_YEAR_BOUNDARIES_SQL),
+    "deadlines_by_month": (K.deadlines_by_month_at, CS.DEADLINES_BY_MONTH_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
