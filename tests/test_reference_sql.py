@@ -9,6 +9,10 @@ from conftest import data_dir, duck_for
 from grantflow.plans import calls_sql as CS
 from grantflow.plans import feeds as K
 from grantflow.plans import participation_sql as PS
+from grantflow.plans import insights as I
+from grantflow.plans import loads as L
+from grantflow.plans import quality as Q
+from grantflow.plans import quality_sql as QS
 from grantflow.plans import reports as R
 
 CASES = {
@@ -51,6 +55,21 @@ CASES = {
     "calendar_month_bands": (K.calendar_month_bands_at, CS.CALENDAR_MONTH_BANDS_SQL),
     "calendar_year_boundaries": (K.calendar_year_boundaries_at, CS.CALENDAR_YEAR_BOUNDARIES_SQL),
     "deadlines_by_month": (K.deadlines_by_month_at, CS.DEADLINES_BY_MONTH_SQL),
+    "orphan_participations": (Q.orphan_participations_at, QS.ORPHAN_PARTICIPATIONS_SQL),
+    "repeated_project_ids": (Q.repeated_project_ids_at, QS.REPEATED_PROJECT_IDS_SQL),
+    "money_parse_failures": (Q.money_parse_failures_at, QS.MONEY_PARSE_FAILURES_SQL),
+    "org_name_variants": (Q.org_name_variants_at, QS.ORG_NAME_VARIANTS_SQL),
+    "repeated_participation_rows": (Q.repeated_participation_rows_at, QS.REPEATED_PARTICIPATION_ROWS_SQL),
+    "acronym_collisions": (Q.acronym_collisions_at, QS.ACRONYM_COLLISIONS_SQL),
+    "programme_overview": (Q.programme_overview_at, QS.PROGRAMME_OVERVIEW_SQL),
+    "coordinator_countries": (I.coordinator_countries_at, QS.COORDINATOR_COUNTRIES_SQL),
+    "sme_participation": (I.sme_participation_at, QS.SME_PARTICIPATION_SQL),
+    "org_programme_continuity": (I.org_programme_continuity_at, QS.ORG_PROGRAMME_CONTINUITY_SQL),
+    "top_funded_orgs": (I.top_funded_orgs_at, QS.TOP_FUNDED_ORGS_SQL),
+    "country_collaboration_pairs": (I.country_collaboration_pairs_at, QS.COUNTRY_COLLABORATION_PAIRS_SQL),
+    "programme_year_funding": (I.programme_year_funding_at, QS.PROGRAMME_YEAR_FUNDING_SQL),
+    "selected_country_partners": (I.selected_country_partners_at, QS.SELECTED_COUNTRY_PARTNERS_SQL),
+    "latest_loads": (L.latest_loads_at, QS.LATEST_LOADS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
