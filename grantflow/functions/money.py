@@ -48,7 +48,7 @@ def whole_number(text: Column | str, to: str = "bigint") -> Column:
 def flag(text: Column | str) -> Column:
     """``true``/``1`` to true, ``false``/``0`` to false, anything else NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    t = F.lower(F.trim(text.cast("string")))
+    t = text.cast("string")
     return F.when(t.isin("true", "1"), F.lit(True)).when(t.isin("false", "0"), F.lit(False))
 
 
