@@ -242,3 +242,40 @@ per AS (SELECT ccm2Id, MIN(snapshot_date) AS first_seen, MAX(snapshot_date) AS l
 SELECT p.*, (SELECT COUNT(*) FROM dates d WHERE d.snapshot_date BETWEEN p.first_seen AND p.last_seen)
             > p.n_snapshots AS returned
 FROM per p"""
+
+TOPIC_LINKS_SQL = "WITH " + CALLS_CTE + f"""
+SELECT ccm2Id, topicId,
+       concat('=HYPERLINK("{D.TOPIC_URL}', lower(topicId), '", "', topicId, '")') AS topicLink
+FROM calls"""
+
+TOPIC_QUARANTINE_SQL = "WITH " + TOPICS_CTE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ccm2Id ORDER BY page_id, pos) AS rn FROM topics),
+checks AS (
+  SELECT page_id, pos, ccm2Id, unnest([
+    CASE WHEN ccm2Id IS NULL THEN 'no_ccm2id' END,
+    CASE WHEN COALESCE(len(division_abbrevs), 0) = 0 THEN 'no_division' END,
+    CASE WHEN COALESCE(len(deadlineDatesLong), 0) = 0 THEN 'no_deadline' END,
+    CASE WHEN callIdentifier IS NULL OR NOT regexp_matches(callIdentifier, '[0-9]{4}') THEN 'no_year' END,
+    CASE WHEN COALESCE(len(action_abbrevs), 0) = 0 THEN 'no_action' END,
+    CASE WHEN COALESCE(len(action_abbrevs), 0) > 1 THEN 'many_actions' END,
+    CASE WHEN rn > 1 THEN 'repeated_id' END]) AS reason
+  FROM ranked)
+SELECT page_id, CAST(NULL AS INTEGER) AS pos, CAST(NULL AS BIGINT) AS ccm2Id, 'unparsable_page' AS reason
+FROM call_feed_pages WHERE NOT json_valid(body)
+UNION ALL
+SELECT page_id, pos, ccm2Id, reason FROM checks WHERE reason IS NOT NULL"""
+
+CALLS_WITH_FUNDED_PROJECTS_SQL = "WITH " + CALLS_CTE + r""",
+per_call AS (SELECT callId, clusterCode, callYear FROM calls_o WHERE callId IS NOT NULL
+             QUALIFY row_number() OVER (PARTITION BY callId ORDER BY page_id, pos) = 1),
+project_rows AS (SELECT id AS projectID, subCall, src_row,
+                 CASE programme WHEN 'FP7' THEN 1 WHEN 'H2020' THEN 2 WHEN 'HORIZON' THEN 3 ELSE 4 END AS prog_rank,
+                 CASE WHEN regexp_full_match(trim(ecMaxContribution), '[+-]?[0-9]+(\.[0-9]*)?')
+                      THEN CAST(trim(ecMaxContribution) AS DECIMAL(20,2)) END AS ecMax FROM projects),
+first_rows AS (SELECT projectID, ecMax FROM project_rows
+           QUALIFY row_number() OVER (PARTITION BY projectID ORDER BY prog_rank, src_row) = 1),
+matches AS (SELECT DISTINCT subCall, projectID FROM project_rows WHERE subCall IS NOT NULL),
+agg AS (SELECT m.subCall, COUNT(DISTINCT m.projectID) AS n, COALESCE(SUM(f.ecMax), 0) AS s
+        FROM matches m JOIN first_rows f ON f.projectID = m.projectID GROUP BY m.subCall)
+SELECT c.callId, c.clusterCode, c.callYear, COALESCE(a.n, 0) AS n_projects, COALESCE(a.s, 0) AS ec_max
+FROM per_call c LEFT JOIN agg a ON a.subCall = c.callId"""

@@ -110,3 +110,14 @@ APPROX_DISTINCT_ORGS_EXACT_SQL = _W + """
 SELECT country, frameworkProgramme, CAST(COUNT(DISTINCT organisationID) AS DOUBLE) AS approx_orgs, COUNT(*) AS n_rows
 FROM orgs WHERE country IS NOT NULL AND organisationID IS NOT NULL GROUP BY ALL"""
 
+
+ORG_PARTNER_COUNTS_SQL = _W + """,
+m AS (SELECT DISTINCT projectID, organisationID FROM orgs WHERE organisationID IS NOT NULL),
+pr AS (SELECT DISTINCT a.organisationID AS a, b.organisationID AS x FROM m a JOIN m b
+       ON a.projectID = b.projectID AND a.organisationID <> b.organisationID),
+pc AS (SELECT DISTINCT a.organisationID AS a, o.country FROM m a JOIN orgs o
+       ON o.projectID = a.projectID AND o.organisationID IS NOT NULL AND o.organisationID <> a.organisationID
+       AND o.country IS NOT NULL)
+SELECT m0.organisationID, COALESCE((SELECT COUNT(*) FROM pr WHERE pr.a = m0.organisationID), 0) AS n_partners,
+       m0.n_projects, COALESCE((SELECT COUNT(*) FROM pc WHERE pc.a = m0.organisationID), 0) AS n_countries
+FROM (SELECT organisationID, COUNT(*) AS n_projects FROM m GROUP BY 1) m0"""

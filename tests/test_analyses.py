@@ -85,3 +85,43 @@ def test_selectors(spark):
     with pytest.raises(InvalidCountryError):
         selected_codes(spark, ["EL"], countries)
     assert selected_codes(spark, None, countries) == ["NZ"]
+
+
+def _partners_brute(rows):
+    members, countries = {}, {}
+    for p, o, c in rows:
+        if o is None:
+            continue
+        members.setdefault(p, set()).add(o)
+        if c is not None:
+            countries.setdefault(p, set()).add((o, c))
+    out = {}
+    for o in {o for _, o, _ in rows if o is not None}:
+        projs = {p for p, ms in members.items() if o in ms}
+        partners = set().union(*(members[p] for p in projs)) - {o}
+        cs = {c for p in projs for (x, c) in countries.get(p, ()) if x != o}
+        out[o] = (len(partners), len(projs), len(cs))
+    return out
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3, 1000])
+def test_partner_counts_match_brute_force(spark, limit):
+    import random
+    rng = random.Random(11)
+    rows = [(rng.randint(1, 12), rng.choice([None] + list(range(1, 30))), rng.choice([None, "NZ", "DE", "FR", "nz"]))
+            for _ in range(150)]
+    rows += [(99, o, "UK") for o in range(1, 20)] + [(98, 5, "UK"), (98, 6, "US"), (97, 31, None)]
+    df = spark.createDataFrame([(p, o, c, "FP7", i, "1") for i, (p, o, c) in enumerate(rows)],
+                               "projectID long, organisationID long, country string, frameworkProgramme string, "
+                               "src_row long, ecContribution string")
+    got = {r["organisationID"]: (r["n_partners"], r["n_projects"], r["n_countries"])
+           for r in I.org_partner_counts(df, pair_limit=limit).collect()}
+    assert got == _partners_brute(rows)
+
+
+def test_partner_counts_on_landed_rows(spark):
+    orgs = combine_programmes(Landing(spark, data_dir("odd")).participations)
+    rows = [(r[0], r[1], r[2]) for r in orgs.select("projectID", "organisationID", "country").collect()]
+    got = {r["organisationID"]: (r["n_partners"], r["n_projects"], r["n_countries"])
+           for r in I.org_partner_counts(orgs, pair_limit=4).collect()}
+    assert got == _partners_brute(rows)
