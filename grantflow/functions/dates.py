@@ -46,3 +46,38 @@ def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of an instant, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")))
+
+
+def parse_stamp(text: Column | str) -> Column:
+    """Stored load stamp ``yyyy-MM-dd HH:mm:ss +hhmm`` to a UTC instant; bad text gives NULL."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_to_timestamp(F.trim(text), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+
+
+_DATE_STYLES = {"iso": "yyyy-MM-dd", "compact": "yyyyMMdd", "month": "MMM-yyyy"}
+
+
+def format_date(d: Column | str, style: str = "iso") -> Column:
+    """A date as text: ``iso`` (2024-05-14), ``compact`` (20240514) or ``month`` (May-2024)."""
+    d = F.col(d) if isinstance(d, str) else d
+    return F.date_format(d, _DATE_STYLES[style])
+
+
+def parse_date(text: Column | str, style: str = "iso") -> Column:
+    """Text in one of the ``format_date`` styles back to a date; bad text gives NULL."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_to_date(text, _DATE_STYLES[style])
+
+
+def bar_duration(open_date: Column | str, close_date: Column | str) -> Column:
+    """Days from opening to the first deadline (NULL if either is NULL)."""
+    open_date = F.col(open_date) if isinstance(open_date, str) else open_date
+    close_date = F.col(close_date) if isinstance(close_date, str) else close_date
+    return F.datediff(close_date, open_date).cast("int")
+
+
+def bar_midpoint(open_date: Column | str, close_date: Column | str) -> Column:
+    """Midpoint of a calendar bar: opening midnight plus half the duration (may be noon)."""
+    open_date = F.col(open_date) if isinstance(open_date, str) else open_date
+    days = bar_duration(open_date, close_date)
+    return F.timestamp_add("HOUR", days * F.lit(12), open_date.cast("timestamp_ntz"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.functions.dates import month_label
+from grantflow.functions.dates import bar_duration, bar_midpoint, month_label
 from grantflow.functions.lookup import cluster_colour, parent_cluster
 from grantflow.operators.ordering import keep_first, positions
 
@@ -58,12 +58,10 @@ def calendar_bars(calendar: DataFrame) -> DataFrame:
     """
     order = [F.desc_nulls_first("clusterName2"), F.desc_nulls_first("callId")]
     laned = positions(calendar, ["calendarYear"], order, "lane")
-    days = F.datediff("closeDate", "openDate")
-    midpoint = F.timestamp_add("HOUR", days * F.lit(12), F.col("openDate").cast("timestamp_ntz"))
     return laned.select(
         "calendarYear", "lane", "callId", "clusterCode", cluster_colour("clusterName").alias("colour"),
-        "openDate", "closeDate", "s2Date", days.cast("int").alias("duration_days"), midpoint.alias("midpoint"),
-        F.col("s2Date").isNotNull().alias("has_s2"))
+        "openDate", "closeDate", "s2Date", bar_duration("openDate", "closeDate").alias("duration_days"),
+        bar_midpoint("openDate", "closeDate").alias("midpoint"), F.col("s2Date").isNotNull().alias("has_s2"))
 
 
 def calendar_extent(calendar: DataFrame) -> DataFrame:

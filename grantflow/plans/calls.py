@@ -21,6 +21,7 @@ from grantflow.functions.calls import (call_year, cluster_code, destination_code
 from grantflow.functions.dates import epoch_ms_to_date, stage_deadline
 from grantflow.functions.lookup import cluster_name, topic_link
 from grantflow.operators.ordering import keep_first, sorted_distinct
+from grantflow.operators.relational import anti_join_ids
 
 CALLS_COLUMNS = ["ccm2Id", "callYear", "clusterCode", "clusterName", "destination", "destCode", "pubDate",
                  "openDate", "closeDate", "s2Date", "status", "process", "actionType", "callId", "callTitle",
@@ -91,9 +92,8 @@ def new_calls(calls: DataFrame, snapshots: DataFrame, named: dt.date | str | Non
 
     Only additions count: edited or removed topics do not appear.
     """
-    base = latest_snapshot(snapshots, named).select(F.col("ccm2Id").alias("_b_id"))
-    fresh = calls.join(base, calls["ccm2Id"].eqNullSafe(base["_b_id"]), "left_anti")
-    return fresh.where(base.exists())
+    base = latest_snapshot(snapshots, named)
+    return anti_join_ids(calls, base, "ccm2Id").where(base.exists())
 
 
 def new_calls_count(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -106,8 +106,7 @@ def new_calls_count(calls: DataFrame, snapshots: DataFrame) -> DataFrame:
 def removed_calls(calls: DataFrame, snapshots: DataFrame, named: dt.date | str | None = None) -> DataFrame:
     """Baseline topics the current calls table no longer lists."""
     base = latest_snapshot(snapshots, named)
-    current = calls.select(F.col("ccm2Id").alias("_c_id"))
-    gone = base.join(current, base["ccm2Id"].eqNullSafe(current["_c_id"]), "left_anti")
+    gone = anti_join_ids(base, calls, "ccm2Id")
     firsts = gone.groupBy("ccm2Id").agg(
         F.min_by(F.struct("snapshot_date", "callId", "topicId", "topicTitle", "closeDate"),
                  F.struct("callId", "topicId", "topicTitle", "closeDate")).alias("_r"))
