@@ -55,9 +55,9 @@ def sme_participation(orgs: DataFrame) -> DataFrame:
 
 def org_programme_continuity(orgs: DataFrame) -> DataFrame:
     """Organisations by first-row country and the set of programmes they took part in."""
-    ided = orgs.where(F.col("organisationID").isNotNull()).withColumn("_ord", F.struct("prog_rank", "src_row"))
+    ided = orgs.where(F.col("organisationID").isNotNull())
     per_org = ided.groupBy("organisationID").agg(
-        F.min_by("country", "_ord").alias("country"),
+        F.min_by("country", "_seq").alias("country"),
         F.array_join(F.array_sort(F.collect_set("frameworkProgramme")), "+").alias("programmes"),
         money_sum("ecContribution").alias("_funding"))
     return per_org.groupBy("country", "programmes").agg(
@@ -66,10 +66,10 @@ def org_programme_continuity(orgs: DataFrame) -> DataFrame:
 
 def top_funded_orgs(orgs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` organisations with most EU funding in each programme."""
-    ided = orgs.where(F.col("organisationID").isNotNull()).withColumn("_ord", F.struct("prog_rank", "src_row"))
+    ided = orgs.where(F.col("organisationID").isNotNull())
     per_org = ided.groupBy("frameworkProgramme", "organisationID").agg(
         money_sum("ecContribution").alias("funding"), F.count_distinct("projectID").alias("n_projects"),
-        F.min_by("name", "_ord").alias("name"))
+        F.min_by("name", "_seq").alias("name"))
     top = top_per_group(per_org, ["frameworkProgramme"], [F.desc("funding"), F.asc("organisationID")], k)
     return top.select("frameworkProgramme", F.col("rank").cast("int").alias("rank"), "organisationID", "name",
                       "funding", "n_projects")

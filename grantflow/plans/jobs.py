@@ -24,7 +24,7 @@ from grantflow.plans.calls import CALLS_COLUMNS, calls_with_order
 from grantflow.plans.loads import REPORT_NAMES, build_reports, horizon_data_date, stale_datasets
 from grantflow.plans.participation import participation_rows
 from grantflow.plans.selectors import selected_codes
-from grantflow.session import work_dir
+from grantflow.session import checkpoint_root, work_dir
 from grantflow.sources import archives as A
 from grantflow.sources.bundles import write_bundle
 from grantflow.sources.curated import curated_tables
@@ -139,7 +139,10 @@ def participation_update(spark: SparkSession, feeds: DataFrame, ledger_path: str
         loads = result.where(F.col("reloaded")).select(
             "dataset", F.col("feed_published_at").alias("published_at"), F.current_timestamp().alias("loaded_at"))
         record_loads(loads, ledger_path)
-    rows = participation_rows(orgs, projs, countries, codes)
+    # The selected rows feed all four reports: materialise them once in the shared
+    # checkpoint folder, which also cuts the lineage back to the extracts.
+    checkpoint_root(spark)
+    rows = participation_rows(orgs, projs, countries, codes).checkpoint()
     data_date = horizon_data_date(read_ledger(spark, ledger_path))
     write_bundle(build_reports(rows, orgs), f"{store}/reports", list(selectors or ["NZ"]), data_date, run_date)
     return result

@@ -52,13 +52,13 @@ def money_parse_failures(participations: DataFrame, projects: DataFrame) -> Data
 
 def org_name_variants(orgs: DataFrame) -> DataFrame:
     """Organisations recorded under two or more exact names, with the name reports pick."""
-    ided = orgs.where(F.col("organisationID").isNotNull()).withColumn("_ord", F.struct("prog_rank", "src_row"))
+    ided = orgs.where(F.col("organisationID").isNotNull())
     per = ided.groupBy("organisationID").agg(
-        F.min_by("name", "_ord").alias("chosen"), F.count(F.lit(1)).alias("n_rows"),
+        F.min_by("name", "_seq").alias("chosen"), F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("name").alias("_n_names"))
     multi = per.where(F.col("_n_names") >= 2)
     names = ordered_distinct(ided.where(F.col("name").isNotNull()).join(
-        multi.select("organisationID"), "organisationID", "left_semi"), ["organisationID"], "name", "_ord", "names")
+        multi.select("organisationID"), "organisationID", "left_semi"), ["organisationID"], "name", "_seq", "names")
     return multi.join(names, "organisationID").select("organisationID", "names", "chosen", "n_rows")
 
 

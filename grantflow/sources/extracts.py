@@ -36,6 +36,25 @@ def source_order(*cols: str) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+# Row numbers below 2**60 pack with the programme rank into one 64-bit key.
+_ROW_BITS = 60
+
+
+def source_seq(rank: Column | str, row: Column | str) -> Column:
+    """Source position (rank, row) packed into one bigint, ordered the same way.
+
+    A single integer key lets first-seen reductions use hash aggregation. Row
+    numbers outside [0, 2**60) cannot be packed and fail the job loudly
+    instead of being ordered wrongly.
+    """
+    rank = F.col(rank) if isinstance(rank, str) else rank
+    row = F.col(row) if isinstance(row, str) else row
+    packable = row.isNull() | ((row >= 0) & (row < F.lit(1 << _ROW_BITS)))
+    packed = rank.cast("bigint") * F.lit(1 << _ROW_BITS) + row
+    return F.when(packable, packed).otherwise(
+        F.raise_error(F.concat(F.lit("source row out of range: "), row.cast("string"))).cast("bigint"))
+
+
 def combine_programmes(participations: DataFrame) -> DataFrame:
     """Curated organisation rows of all programmes, money cleaned.
 
@@ -52,7 +71,7 @@ def combine_programmes(participations: DataFrame) -> DataFrame:
         clean_money("netEcContribution").alias("netEcContribution"),
         clean_money("totalCost").alias("totalCost"),
         programme_rank("programme").alias("prog_rank"),
-    )
+    ).withColumn("_seq", source_seq("prog_rank", "src_row"))
 
 
 def curated_projects(projects: DataFrame) -> DataFrame:
