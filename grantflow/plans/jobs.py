@@ -70,9 +70,10 @@ def calls_update(spark: SparkSession, pages: DataFrame, snapshot_store: str, out
         flagged = calls.withColumn("is_new", F.lit(True))
     result = flagged.select(F.lit(run_date).alias("snapshot_date"), "is_new", *CALLS_COLUMNS, "page_id", "pos")
 
-    staged_path = f"{out_dir}/staged/run_date={run_date.isoformat()}"
-    result.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    # Materialised once (shared checkpoint folder, not the job's outputs): the count
+    # of new topics, the calendars and the snapshot all read the same rows.
+    checkpoint_root(spark)
+    staged = result.checkpoint()
     n_new = staged.where("is_new").count() if baseline is not None else 0
     if new_only and (baseline is None or n_new == 0):
         return staged.limit(0).select(*UPDATE_COLUMNS)
