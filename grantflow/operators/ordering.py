@@ -61,13 +61,13 @@ def positions(df: DataFrame, groups: Sequence[str], order: Sequence[Column], out
     the sizes of the earlier ranges of the same group. ``order`` must make rows
     unique within a group for the result to be deterministic.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     group_cols = [F.col(g) for g in groups]
     # Both branches below must see the same range of each row, so the ranged
-    # rows are materialised once in the shared checkpoint folder.
-    ranged = df.repartitionByRange(n, *group_cols, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # rows are materialised once in the shared checkpoint folder. The number of
+    # ranges follows the session's shuffle settings (adaptive execution may
+    # coalesce small ranges; neighbouring ranges stay in order).
+    ranged = df.repartitionByRange(*group_cols, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range", *groups).orderBy(*order)) - 1)
     sizes = ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
