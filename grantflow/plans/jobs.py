@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from grantflow.plans import calendars as K
 from grantflow.plans.calls import CALLS_COLUMNS, calls_with_order
-from grantflow.plans.loads import REPORT_NAMES, build_reports, horizon_data_date, stale_datasets
+from grantflow.plans.loads import build_reports, horizon_data_date, stale_datasets
 from grantflow.plans.participation import participation_rows
 from grantflow.plans.selectors import selected_codes
 from grantflow.session import checkpoint_root, work_dir
@@ -161,4 +161,4 @@ def participation_update_at(spark, data_dir, selectors=("NZ", "GB", "pacific"),
                                 run_date)
 
 
-__all__ = ["calls_update", "calls_update_at", "participation_update", "participation_update_at", "REPORT_NAMES"]
+__all__ = ["calls_update", "calls_update_at", "participation_update", "participation_update_at"]

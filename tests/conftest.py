@@ -8,14 +8,11 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from grantflow.session import build_session  # noqa: E402
+from grantflow.session import build_session
 
 LANDED_TABLES = ["call_feed_pages", "topic_snapshots", "projects", "participations", "extract_archives",
                  "dataset_feeds", "load_ledger", "country_codes"]
@@ -31,8 +28,7 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    session = build_session("local[8]", app_name="grantflow-tests", shuffle_partitions=8, extra=extra)
+    session = build_session("local[8]", app_name="grantflow-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="grantflow-test-ckpt-"))
