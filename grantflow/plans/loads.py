@@ -120,9 +120,11 @@ REPORT_NAMES = ["participation_report", "org_summary", "project_summary", "count
 
 
 def build_reports(rows: DataFrame, orgs: DataFrame) -> dict[str, DataFrame]:
-    """The four country reports from report rows and the curated organisations."""
-    return {"participation_report": rows.select(*P.REPORT_COLUMNS), "org_summary": P.org_summary(rows),
-            "project_summary": P.project_summary(rows, orgs), "country_summary": P.country_summary(rows)}
+    """The four country reports, each sorted into first-occurrence order for writing."""
+    return {"participation_report": rows.orderBy("_ord").select(*P.REPORT_COLUMNS),
+            "org_summary": P.in_first_seen_order(P.org_summary(rows, with_order=True)),
+            "project_summary": P.in_first_seen_order(P.project_summary(rows, orgs, with_order=True)),
+            "country_summary": P.in_first_seen_order(P.country_summary(rows, with_order=True))}
 
 
 def write_report_bundle_at(spark, data_dir, selectors: Sequence[str] = ("NZ", "GB", "pacific"),

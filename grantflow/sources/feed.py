@@ -107,3 +107,20 @@ def topic_actions(topics: DataFrame) -> DataFrame:
                              F.posexplode_outer("action_abbrevs").alias("action_pos", "abbreviation"))
     return exploded.select("page_id", "pos", "ccm2Id", F.col("action_pos").cast("int").alias("action_pos"),
                            "abbreviation")
+
+
+def pages_from_files(spark, paths: str | list[str]) -> DataFrame:
+    """Landed feed files (one JSON document each) as feed page rows.
+
+    Each file becomes one row (page_id, fetched_at, feed_file, body); page IDs
+    follow the file paths in sorted order, and ``fetched_at`` is the file's
+    modification time. Only the paths (one row per file) are ranked together.
+    """
+    files = (spark.read.text(paths, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_modification_time").alias("fetched_at"),
+                     F.col("_metadata.file_name").alias("feed_file"), F.col("value").alias("body")))
+    from pyspark.sql import Window
+    ranks = (files.select("_path").distinct()
+             .withColumn("page_id", (F.row_number().over(Window.orderBy("_path")) - 1).cast("bigint")))
+    return files.join(ranks, "_path").select("page_id", "fetched_at", "feed_file", "body")

@@ -81,3 +81,37 @@ def test_column_functions(spark):
     assert (row["label"], row["compact"]) == ("May-2024", "20240514")
     assert row["stamp"] == dt.datetime(2024, 5, 14, 7, 30)
     assert row["days"] == 3 and row["mid"] == dt.datetime(2024, 1, 2, 12, 0)
+
+
+def test_feed_files_read_like_feed_pages(spark, scratch):
+    import json
+    import os
+
+    from grantflow.plans.calls import calls_table
+    from grantflow.sources.feed import pages_from_files, read_call_feed, unparsable_pages
+
+    folder = os.path.join(scratch, "feed-files")
+    os.makedirs(folder)
+    ms = 1704067200000
+    # Topic records made up for the test.
+    topic = {"ccm2Id": 7, "identifier": "HORIZON-CL5-2024-D3-01-02", "title": "T", "callIdentifier":
+             "HORIZON-CL5-2024-D3-01", "callTitle": "C", "plannedOpeningDateLong": ms, "publicationDateLong": ms,
+             "deadlineDatesLong": [ms + 86400000 * 40], "programmeDivision": [
+                 {"abbreviation": "HORIZON.2.5", "description": "Climate"},
+                 {"abbreviation": "HORIZON.2.5.1", "description": "Energy"}],
+             "topicActions": [{"abbreviation": "RIA"}], "status": {"abbreviation": "Open"},
+             "sumbissionProcedure": {"abbreviation": "single-stage"}}
+    other = dict(topic, ccm2Id=8, programmeDivision=[{"abbreviation": "HORIZON.1.2", "description": "X"}])
+    with open(os.path.join(folder, "page-00000.json"), "w") as fh:
+        json.dump({"fundingData": {"GrantTenderObj": [topic, other]}, "totalResults": 2}, fh, indent=2)
+    with open(os.path.join(folder, "page-00001.json"), "w") as fh:
+        json.dump({"fundingData": {"GrantTenderObj": [dict(topic, title="later copy")]}}, fh)
+    with open(os.path.join(folder, "page-00002.json"), "w") as fh:
+        fh.write('{"fundingData": {"GrantTenderObj": [{"ccm2Id": 9')
+    pages = pages_from_files(spark, folder)
+    assert sorted((r["page_id"], r["feed_file"]) for r in pages.collect()) == [
+        (0, "page-00000.json"), (1, "page-00001.json"), (2, "page-00002.json")]
+    assert [r["page_id"] for r in unparsable_pages(pages).collect()] == [2]
+    calls = calls_table(read_call_feed(pages)).collect()
+    assert len(calls) == 1 and calls[0]["topicTitle"] == "T" and calls[0]["destination"] == "Energy"
+    assert calls[0]["clusterCode"] == "HORIZON-CL5" and calls[0]["destCode"] == "D3-01"
