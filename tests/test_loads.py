@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from grantflow.plans.loads import stale_datasets
 from grantflow.sources.ledger import latest_loads
 from grantflow.sources.rss import feed_published_at
@@ -68,3 +70,55 @@ def test_stale_datasets_on_landed_tables(spark):
     from grantflow.plans.loads import stale_datasets_at
     rows = stale_datasets_at(spark, data_dir("sf0.01")).collect()
     assert sorted(r["dataset"] for r in rows) == ["FP7", "H2020", "HORIZON"]
+
+
+def _brute_feed(xml: str):
+    import email.utils
+    from xml.etree import ElementTree as ET
+    try:
+        root = ET.fromstring(xml)
+    except ET.ParseError:
+        return (None, None, False)
+    items = root.findall("./channel/item")
+    if not items:
+        return (0, None, True)
+    text = items[-1].findtext("pubDate")
+    when = email.utils.parsedate_to_datetime(text).astimezone(UTC).replace(tzinfo=None) if text else None
+    return (len(items), when, True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_published_at_matches_python_parser(spark, folder):
+    from conftest import data_dir
+    from grantflow.sources.tables import read_table
+    feeds = read_table(spark, data_dir(folder), "dataset_feeds")
+    got = {r["feed_id"]: (r["n_items"], r["published_at"], r["well_formed"])
+           for r in feed_published_at(feeds).collect()}
+    want = {r["feed_id"]: _brute_feed(r["xml"]) for r in feeds.select("feed_id", "xml").collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unpack_matches_zipfile(spark, folder):
+    import io
+    import posixpath
+    import zipfile
+
+    from conftest import data_dir
+    from grantflow.sources.archives import unpack_archives
+    from grantflow.sources.tables import read_table
+    archives = read_table(spark, data_dir(folder), "extract_archives")
+    got = {(r["path"], r["member"]): (r["member_path"], r["size"], r["error"] is None)
+           for r in unpack_archives(archives).collect()}
+    want = {}
+    for r in archives.collect():
+        try:
+            with zipfile.ZipFile(io.BytesIO(bytes(r["content"]))) as zf:
+                for info in zf.infolist():
+                    zf.read(info)
+                    if not info.is_dir():
+                        want[(r["path"], posixpath.basename(info.filename))] = (info.filename, info.file_size, True)
+        except Exception:
+            want = {k: v for k, v in want.items() if k[0] != r["path"]}
+            want[(r["path"], None)] = (None, None, False)
+    assert got == want
