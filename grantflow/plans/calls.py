@@ -219,8 +219,9 @@ def snapshot_history(snapshots: DataFrame) -> DataFrame:
     prev = dates.withColumn("prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
     cur = ids.join(prev, "snapshot_date")
     older = ids.select(F.col("snapshot_date").alias("prev_date"), F.col("ccm2Id").alias("_pid"))
-    present = cur.join(older, (cur["prev_date"] == older["prev_date"]) & cur["ccm2Id"].eqNullSafe(older["_pid"]),
-                       "left").select("snapshot_date", cur["prev_date"], "ccm2Id", F.col("_pid").isNotNull().alias("kept"))
+    same = (cur["prev_date"] == older["prev_date"]) & cur["ccm2Id"].eqNullSafe(older["_pid"])
+    present = cur.join(older, same, "left").select("snapshot_date", cur["prev_date"], "ccm2Id",
+                                                   F.col("_pid").isNotNull().alias("kept"))
     per_date = present.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("n_topics"), F.count_if(~F.col("kept")).alias("n_added"),
         F.count_if(F.col("kept")).alias("_kept"))

@@ -49,9 +49,14 @@ PARTICIPATIONS_SCHEMA = T.StructType([
 ])
 
 
-def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int) -> DataFrame:
-    """Stream the Parquet files of a landing folder (or one landed file)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+def _stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    """Stream the Parquet files of a landing folder (or one landed file).
+
+    ``max_files`` caps the files per micro-batch; None takes all available.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -69,8 +74,8 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     return query
 
 
-def calls_feed_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int = 1,
-                      available_now: bool = True):
+def calls_feed_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                      max_files: int | None = None, available_now: bool = True):
     """Maintain the incremental calls table at ``sink`` from feed pages landing in ``source``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -98,8 +103,8 @@ def _replace_with(transform: Callable[[DataFrame], DataFrame], sink: str):
     return handler
 
 
-def ledger_stream_latest(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int = 1,
-                         available_now: bool = True):
+def ledger_stream_latest(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                         max_files: int | None = None, available_now: bool = True):
     """Per dataset, the stored publication time of its latest load, as ledger rows stream in."""
     agg = _stream(spark, source, LEDGER_SCHEMA, max_files).groupBy("dataset").agg(
         F.max_by("published_at", F.struct("loaded_at", "published_at")).alias("stored_at"),
@@ -107,8 +112,8 @@ def ledger_stream_latest(spark: SparkSession, source: str, sink: str, checkpoint
     return _run(agg, _replace_with(lambda b: b, sink), checkpoint, "complete", available_now)
 
 
-def feed_stream_current(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int = 1,
-                        available_now: bool = True):
+def feed_stream_current(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                        max_files: int | None = None, available_now: bool = True):
     """Per dataset, the announced time of its most recently fetched feed, as feeds stream in."""
     agg = _stream(spark, source, FEEDS_SCHEMA, max_files).groupBy("dataset").agg(
         F.max_by(F.struct("feed_id", "fetched_at", "xml"), F.struct("fetched_at", "feed_id")).alias("_f"))
@@ -120,8 +125,8 @@ def feed_stream_current(spark: SparkSession, source: str, sink: str, checkpoint:
     return _run(agg, _replace_with(current, sink), checkpoint, "complete", available_now)
 
 
-def participation_stream_totals(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int = 1,
-                                available_now: bool = True):
+def participation_stream_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                                max_files: int | None = None, available_now: bool = True):
     """Running rows, funded rows and funding per programme and country as extract rows stream in."""
     rows = _stream(spark, source, PARTICIPATIONS_SCHEMA, max_files).select(
         F.col("programme").alias("frameworkProgramme"), "country",

@@ -37,14 +37,14 @@ def test_calls_stream_restart_equals_batch(spark, scratch):
     for name in sorted(os.listdir(first)):
         if name.endswith(".parquet"):
             os.rename(os.path.join(first, name), os.path.join(src, name))
-    S.calls_feed_stream(spark, src, sink, ckpt)
+    S.calls_feed_stream(spark, src, sink, ckpt, max_files=1)
     partial = spark.read.parquet(sink).count()
     _land(pages, rest, [(F.col("page_id") >= 8) & (F.col("page_id") < 11), F.col("page_id") >= 11])
     for name in sorted(os.listdir(rest)):
         if name.endswith(".parquet"):
             os.rename(os.path.join(rest, name), os.path.join(src, "late-" + name))
-    S.calls_feed_stream(spark, src, sink, ckpt)
-    S.calls_feed_stream(spark, src, sink, ckpt)
+    S.calls_feed_stream(spark, src, sink, ckpt, max_files=1)
+    S.calls_feed_stream(spark, src, sink, ckpt, max_files=1)
     got = S.read_calls_stream(spark, sink)
     assert partial <= got.count()
     want = calls_table(read_call_feed(pages))
@@ -56,8 +56,8 @@ def test_ledger_and_feed_streams_equal_batch(spark, scratch):
     src = os.path.join(scratch, "ledger-src")
     _land(ledger, src, [F.col("loaded_at") >= "2025-06-01", F.col("loaded_at") < "2025-06-01"])
     sink, ckpt = os.path.join(scratch, "ledger-sink"), os.path.join(scratch, "ledger-ckpt")
-    S.ledger_stream_latest(spark, src, sink, ckpt)
-    S.ledger_stream_latest(spark, src, sink, ckpt)
+    S.ledger_stream_latest(spark, src, sink, ckpt, max_files=1)
+    S.ledger_stream_latest(spark, src, sink, ckpt, max_files=1)
     cols = ["dataset", "stored_at", "loaded_at", "n_loads"]
     assert_same_rows(spark_rows(spark.read.parquet(sink), cols), spark_rows(latest_loads(ledger), cols), "ledger")
 
@@ -65,7 +65,7 @@ def test_ledger_and_feed_streams_equal_batch(spark, scratch):
     fsrc = os.path.join(scratch, "feeds-src")
     _land(feeds, fsrc, [F.col("feed_id") % 2 == 1, F.col("feed_id") % 2 == 0])
     fsink, fckpt = os.path.join(scratch, "feeds-sink"), os.path.join(scratch, "feeds-ckpt")
-    S.feed_stream_current(spark, fsrc, fsink, fckpt)
+    S.feed_stream_current(spark, fsrc, fsink, fckpt, max_files=1)
     cols = ["dataset", "feed_id", "fetched_at", "published_at"]
     want = with_feed_publication(current_feed(feeds))
     assert_same_rows(spark_rows(spark.read.parquet(fsink), cols), spark_rows(want, cols), "feeds")
@@ -76,8 +76,8 @@ def test_participation_totals_stream(spark, scratch):
     src = os.path.join(scratch, "parts-src")
     _land(parts, src, [F.col("src_row") % 3 == i for i in range(3)])
     sink, ckpt = os.path.join(scratch, "parts-sink"), os.path.join(scratch, "parts-ckpt")
-    S.participation_stream_totals(spark, src, sink, ckpt)
-    S.participation_stream_totals(spark, src, sink, ckpt)
+    S.participation_stream_totals(spark, src, sink, ckpt, max_files=1)
+    S.participation_stream_totals(spark, src, sink, ckpt, max_files=1)
     from grantflow.sources.extracts import combine_programmes, money_sum
     want = combine_programmes(parts).groupBy("frameworkProgramme", "country").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("ecContribution") > 0).alias("funded_rows"),
