@@ -5,7 +5,10 @@ materialising member pairs, which grows with the square of a group's size,
 labels propagate over the bipartite member-group graph: each group takes the
 least label of its members, then each member the least label of its groups.
 Both steps are partially aggregated before their shuffle, so a huge group
-costs one row per task. Lineage is cut with reliable checkpoints.
+costs one row per task. A label is itself a member of the same component, so
+each round also lets a member take its label's label (pointer jumping), which
+shortens long chains much faster than propagation alone. Lineage is cut with
+reliable checkpoints.
 """
 
 from __future__ import annotations
@@ -32,9 +35,13 @@ def connected_components(memberships: DataFrame, member: str, group: str,
     for i in range(max_iterations):
         group_label = (linked.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel")))
         proposed = (linked.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("proposed")))
-        updated = (labels.join(proposed, "m", "left")
-                   .select("m", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("changed")))
+        stepped = (labels.join(proposed, "m", "left")
+                   .select("m", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("proposed", "label")).alias("label")))
+        hops = stepped.select(F.col("m").alias("_hop_m"), F.col("label").alias("_hop_label"))
+        updated = (stepped.join(hops, stepped["label"] == hops["_hop_m"], "left")
+                   .select("m", F.least("label", F.coalesce("_hop_label", "label")).alias("label"), "old")
+                   .withColumn("changed", F.col("label") < F.col("old")).drop("old"))
         if (i + 1) % checkpoint_every == 0:
             updated = updated.checkpoint()
         changed = updated.where("changed").limit(1).count()
