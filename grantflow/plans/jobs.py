@@ -105,13 +105,15 @@ def participation_update(spark: SparkSession, feeds: DataFrame, ledger_path: str
                          participations: DataFrame, projects: DataFrame, countries: DataFrame, store: str,
                          selectors: Sequence[str] | None = ("NZ", "GB", "pacific"), force: bool = False,
                          local: bool = False, new_only: bool = False,
-                         run_date: dt.date | str | None = None) -> DataFrame:
+                         run_date: dt.date | str | None = None, links: bool = False,
+                         fmt: str = "parquet") -> DataFrame:
     """Run the participation job; return one status row per registry dataset.
 
     Invalid selectors fail the job before any write. ``local`` skips the
     freshness check (nothing is reloaded, ``force`` ignored). Curated tables
     are written before the ledger, so a stop in between reloads the same
-    datasets on the next run.
+    datasets on the next run. ``links`` and ``fmt`` shape the written reports
+    (spreadsheet links; Parquet or CSV).
     """
     run_date = _date(run_date or dt.date.today())
     codes = selected_codes(spark, selectors, countries)
@@ -145,7 +147,8 @@ def participation_update(spark: SparkSession, feeds: DataFrame, ledger_path: str
     checkpoint_root(spark)
     rows = participation_rows(orgs, projs, countries, codes).checkpoint()
     data_date = horizon_data_date(read_ledger(spark, ledger_path))
-    write_bundle(build_reports(rows, orgs), f"{store}/reports", list(selectors or ["NZ"]), data_date, run_date)
+    write_bundle(build_reports(rows, orgs, links), f"{store}/reports", list(selectors or ["NZ"]), data_date,
+                 run_date, fmt)
     return result
 
 

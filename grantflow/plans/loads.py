@@ -119,11 +119,22 @@ def horizon_data_date(ledger: DataFrame) -> dt.date | None:
 REPORT_NAMES = ["participation_report", "org_summary", "project_summary", "country_summary"]
 
 
-def build_reports(rows: DataFrame, orgs: DataFrame) -> dict[str, DataFrame]:
-    """The four country reports, each sorted into first-occurrence order for writing."""
-    return {"participation_report": rows.orderBy("_ord").select(*P.REPORT_COLUMNS),
+def build_reports(rows: DataFrame, orgs: DataFrame, links: bool = False) -> dict[str, DataFrame]:
+    """The four country reports, each sorted into first-occurrence order for writing.
+
+    With ``links``, project and organisation IDs of the participation report and
+    project IDs of the project summary become spreadsheet hyperlinks, as the
+    last step; the organisation summary keeps its numeric PIC.
+    """
+    report = rows.orderBy("_ord").select(*P.REPORT_COLUMNS)
+    projects = P.in_first_seen_order(P.project_summary(rows, orgs, with_order=True))
+    if links:
+        from grantflow.functions.lookup import project_link
+        report = P.with_report_links(report)
+        projects = projects.withColumn("projectID", project_link("projectID"))
+    return {"participation_report": report,
             "org_summary": P.in_first_seen_order(P.org_summary(rows, with_order=True)),
-            "project_summary": P.in_first_seen_order(P.project_summary(rows, orgs, with_order=True)),
+            "project_summary": projects,
             "country_summary": P.in_first_seen_order(P.country_summary(rows, with_order=True))}
 
 
