@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from grantflow.operators.graph import connected_components
 from grantflow.operators.ordering import keep_first, top_per_group
-from grantflow.sources.extracts import combine_programmes, curated_projects, money_sum
+from grantflow.sources.extracts import combine_programmes, curated_projects, money_sum, money_total
 from grantflow.sources.tables import Landing
 
 
@@ -59,9 +59,9 @@ def org_programme_continuity(orgs: DataFrame) -> DataFrame:
     per_org = ided.groupBy("organisationID").agg(
         F.min_by("country", "_seq").alias("country"),
         F.array_join(F.array_sort(F.collect_set("frameworkProgramme")), "+").alias("programmes"),
-        money_sum("ecContribution").alias("_funding"))
+        money_total("ecContribution").alias("_funding"))
     return per_org.groupBy("country", "programmes").agg(
-        F.count(F.lit(1)).alias("n_orgs"), money_sum("_funding").alias("funding"))
+        F.count(F.lit(1)).alias("n_orgs"), money_total("_funding").alias("funding"))
 
 
 def top_funded_orgs(orgs: DataFrame, k: int = 20) -> DataFrame:
@@ -86,8 +86,8 @@ def country_collaboration_pairs(orgs: DataFrame) -> DataFrame:
     pairs = a.join(b, (a["frameworkProgramme"] == b["_bf"]) & (a["projectID"] == b["_bp"])
                    & (a["c1"] < b["c2"]))
     return pairs.groupBy("frameworkProgramme", "c1", "c2").agg(
-        F.count(F.lit(1)).alias("n_projects"), money_sum("f1").alias("funding_c1"),
-        money_sum("f2").alias("funding_c2"))
+        F.count(F.lit(1)).alias("n_projects"), money_total("f1").alias("funding_c1"),
+        money_total("f2").alias("funding_c2"))
 
 
 def org_collaboration_components(orgs: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def programme_year_funding(orgs: DataFrame, projects: DataFrame) -> DataFrame:
     rows = orgs.join(starts, orgs["projectID"] == starts["_sp"], "left")
     return rows.groupBy("frameworkProgramme", "start_year").agg(
         F.count_distinct("projectID").alias("n_projects"), F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("organisationID").alias("n_orgs"), money_sum("ecContribution").alias("funding"),
+        F.count_distinct("organisationID").alias("n_orgs"), money_total("ecContribution").alias("funding"),
         F.count_if(F.col("ecContribution") > 0).alias("funded_rows"))
 
 

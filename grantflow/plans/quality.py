@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantflow.functions.money import money_fails
 from grantflow.operators.ordering import ordered_distinct, sorted_distinct
-from grantflow.sources.extracts import combine_programmes, curated_projects, money_sum
+from grantflow.sources.extracts import combine_programmes, curated_projects, money_sum, money_total
 from grantflow.sources.tables import Landing
 
 
@@ -84,7 +84,7 @@ def programme_overview(orgs: DataFrame, projects: DataFrame) -> DataFrame:
         F.count_distinct("organisationID").alias("n_orgs"),
         F.count_if(F.col("organisationID").isNull()).alias("n_unidentified"),
         F.count_if(F.col("country").isNull()).alias("n_no_country"),
-        money_sum("ecContribution").alias("funding"),
+        money_total("ecContribution").alias("funding"),
         F.count_if(F.col("ecContribution") > 0).alias("funded_rows"))
     per_prog = projects.groupBy(F.col("frameworkProgramme").alias("_pf")).agg(
         F.count(F.lit(1)).alias("n_project_rows"))

@@ -45,7 +45,7 @@ PROGRAMME_OVERVIEW_SQL = _W + """,
 pp AS (SELECT frameworkProgramme, COUNT(*) AS n FROM projs GROUP BY 1)
 SELECT o.frameworkProgramme, COUNT(*) AS n_rows, COUNT(DISTINCT projectID) AS n_projects,
        COUNT(DISTINCT organisationID) AS n_orgs, COUNT(*) FILTER (WHERE organisationID IS NULL) AS n_unidentified,
-       COUNT(*) FILTER (WHERE country IS NULL) AS n_no_country, COALESCE(SUM(ecContribution), 0) AS funding,
+       COUNT(*) FILTER (WHERE country IS NULL) AS n_no_country, SUM(ecContribution) AS funding,
        COUNT(*) FILTER (WHERE ecContribution > 0) AS funded_rows, COALESCE(MIN(pp.n), 0) AS n_project_rows
 FROM orgs o LEFT JOIN pp ON pp.frameworkProgramme IS NOT DISTINCT FROM o.frameworkProgramme
 GROUP BY o.frameworkProgramme"""
@@ -65,7 +65,7 @@ FROM orgs WHERE country IS NOT NULL GROUP BY ALL"""
 ORG_PROGRAMME_CONTINUITY_SQL = _W + """,
 per AS (SELECT organisationID, first(country ORDER BY prog_rank, src_row) AS country,
                string_agg(DISTINCT frameworkProgramme, '+' ORDER BY frameworkProgramme) AS programmes,
-               COALESCE(SUM(ecContribution), 0) AS f
+               SUM(ecContribution) AS f
         FROM orgs WHERE organisationID IS NOT NULL GROUP BY organisationID)
 SELECT country, programmes, COUNT(*) AS n_orgs, SUM(f) AS funding FROM per GROUP BY ALL"""
 
@@ -81,7 +81,7 @@ COUNTRY_COLLABORATION_PAIRS_SQL = _W + """,
 per AS (SELECT frameworkProgramme, projectID, country, SUM(ecContribution) AS f FROM orgs
         WHERE country IS NOT NULL GROUP BY ALL)
 SELECT a.frameworkProgramme, a.country AS c1, b.country AS c2, COUNT(*) AS n_projects,
-       COALESCE(SUM(a.f), 0) AS funding_c1, COALESCE(SUM(b.f), 0) AS funding_c2
+       SUM(a.f) AS funding_c1, SUM(b.f) AS funding_c2
 FROM per a JOIN per b ON a.frameworkProgramme = b.frameworkProgramme AND a.projectID = b.projectID
   AND a.country < b.country
 GROUP BY ALL"""
@@ -90,7 +90,7 @@ PROGRAMME_YEAR_FUNDING_SQL = _W + """,
 fp AS (SELECT projectID, year(startDate) AS start_year FROM projs
        QUALIFY row_number() OVER (PARTITION BY projectID ORDER BY prog_rank, src_row) = 1)
 SELECT o.frameworkProgramme, CAST(fp.start_year AS INTEGER) AS start_year, COUNT(DISTINCT o.projectID) AS n_projects,
-       COUNT(*) AS n_rows, COUNT(DISTINCT o.organisationID) AS n_orgs, COALESCE(SUM(o.ecContribution), 0) AS funding,
+       COUNT(*) AS n_rows, COUNT(DISTINCT o.organisationID) AS n_orgs, SUM(o.ecContribution) AS funding,
        COUNT(*) FILTER (WHERE o.ecContribution > 0) AS funded_rows
 FROM orgs o LEFT JOIN fp ON fp.projectID = o.projectID GROUP BY ALL"""
 

@@ -91,3 +91,9 @@ def money_sum(c: Column | str) -> Column:
     """Aggregate: exact sum of amounts, 0 when there is none."""
     c = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.sum(c), F.lit(0).cast(MONEY_TYPE)).cast("decimal(30,2)")
+
+
+def money_total(c: Column | str) -> Column:
+    """Aggregate: exact sum of amounts; NULL when every amount is NULL (plain SQL sum)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c).cast("decimal(30,2)")
