@@ -7,7 +7,9 @@ Each function takes a session and the folder holding ``call_feed_pages`` (and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from grantflow import dimensions as D
 from grantflow.plans import calendars as K
 from grantflow.plans import calls as C
 from grantflow.sources import feed as S
@@ -32,10 +34,10 @@ def flatten_topics_at(spark, data_dir):
     return S.flatten_topics(topics_at(spark, data_dir))
 
 
-def pillar_topics_at(spark, data_dir, pattern: str = C.D.PILLAR_PATTERN):
+def pillar_topics_at(spark, data_dir, pattern: str = D.PILLAR_PATTERN):
     """Topics whose first division matches the pillar pattern."""
     t = C.pillar_topics(topics_at(spark, data_dir), pattern)
-    return t.select("page_id", "pos", "ccm2Id", C.F.get("division_abbrevs", 0).alias("first_division"))
+    return t.select("page_id", "pos", "ccm2Id", F.get("division_abbrevs", 0).alias("first_division"))
 
 
 def topic_actions_at(spark, data_dir):
