@@ -20,7 +20,7 @@ from grantflow import dimensions as D
 from grantflow.plans import participation as P
 from grantflow.plans.calls import SNAPSHOT_COLUMNS, calls_table
 from grantflow.functions.dates import utc_date
-from grantflow.session import work_dir
+from grantflow.session import checkpoint_root, work_dir
 from grantflow.sources import archives as A
 from grantflow.sources.bundles import read_bundle, write_bundle
 from grantflow.sources.curated import curated_tables, curated_totals
@@ -144,6 +144,8 @@ def write_report_bundle_at(spark, data_dir, selectors: Sequence[str] = ("NZ", "G
     from grantflow.plans.reports import report_rows
     t = Landing(spark, data_dir)
     rows, orgs = report_rows(spark, data_dir, selectors)
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
     data_date = horizon_data_date(t.load_ledger)
     base = write_bundle(build_reports(rows, orgs), work_dir(spark, "bundles"), list(selectors), data_date, run_date)
     stored = read_bundle(spark, base, REPORT_NAMES)
