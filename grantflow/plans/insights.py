@@ -165,6 +165,21 @@ def programme_year_funding(orgs: DataFrame, projects: DataFrame) -> DataFrame:
         F.count_if(F.col("ecContribution") > 0).alias("funded_rows"))
 
 
+def selected_country_trend(rows: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per selected country, programme and project start year: projects, rows and funding.
+
+    ``rows`` are participation report rows; the start year is that of the
+    first project row (source order) with the row's project ID, NULL when
+    there is none. Funding sums include negative amounts, 0 when none.
+    """
+    starts = first_project_rows(projects).select(F.col("projectID").alias("_sp"),
+                                                 F.year("startDate").alias("start_year"))
+    dated = rows.join(starts, rows["projectID"].eqNullSafe(starts["_sp"]), "left")
+    return dated.groupBy("country", "frameworkProgramme", "start_year").agg(
+        F.count_distinct("projectID").alias("n_projects"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("ecContribution") > 0).alias("funded_rows"), money_sum("ecContribution").alias("funding"))
+
+
 def calls_with_funded_projects(calls_ordered: DataFrame, projects: DataFrame) -> DataFrame:
     """Calls of the feed with the funded projects whose sub-call names the call."""
     calls = keep_first(calls_ordered.where(F.col("callId").isNotNull()), ["callId"], ["page_id", "pos"]).select(
@@ -209,6 +224,13 @@ def selected_country_partners_at(spark, data_dir, selectors=("NZ", "GB", "pacifi
     return selected_country_partners(_orgs(spark, data_dir), codes)
 
 
+def selected_country_trend_at(spark, data_dir, selectors=("NZ", "GB", "pacific")):
+    """Selected countries' projects and funding by programme and start year."""
+    from grantflow.plans.reports import report_rows
+    rows, _ = report_rows(spark, data_dir, selectors)
+    return selected_country_trend(rows, curated_projects(Landing(spark, data_dir).projects))
+
+
 def coordinator_countries_at(spark, data_dir):
     """Coordinated projects per country and programme."""
     return coordinator_countries(_orgs(spark, data_dir))

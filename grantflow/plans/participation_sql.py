@@ -41,7 +41,10 @@ rows_all AS (
   LEFT JOIN country_codes c ON c.code = upper(CASE WHEN o.country = 'UK' THEN 'GB' ELSE o.country END)),
 rows AS (SELECT * FROM rows_all WHERE country IN ({codes}))"""
 
-_PREFIX = "WITH " + CURATED_CTE + "," + _ROWS_CTE.format(codes=SELECTED_CODES_SQL)
+# Curated tables plus the selected report rows (rows_all unfiltered, rows for the selection).
+SELECTED_ROWS_CTE = CURATED_CTE + "," + _ROWS_CTE.format(codes=SELECTED_CODES_SQL)
+
+_PREFIX = "WITH " + SELECTED_ROWS_CTE
 
 PARTICIPATION_REPORT_SQL = _PREFIX + """
 SELECT frameworkProgramme, projectID, projectAcronym, title, ecSignatureDate, startDate, endDate, country,

@@ -62,6 +62,24 @@ def org_name_variants(orgs: DataFrame) -> DataFrame:
     return multi.join(names, "organisationID").select("organisationID", "names", "chosen", "n_rows")
 
 
+def org_country_changes(orgs: DataFrame) -> DataFrame:
+    """Organisations recorded under two or more countries, with the country the reports use.
+
+    The reports take an organisation's country from its first row in source
+    order, so an organisation that moved appears under its earliest country.
+    ``countries`` lists the distinct non-NULL values in first-seen order.
+    """
+    ided = orgs.where(F.col("organisationID").isNotNull())
+    per = ided.groupBy("organisationID").agg(
+        F.min_by("country", "_seq").alias("reported"), F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("country").alias("_n"))
+    multi = per.where(F.col("_n") >= 2)
+    seen = ordered_distinct(ided.where(F.col("country").isNotNull()).join(
+        multi.select("organisationID"), "organisationID", "left_semi"), ["organisationID"], "country", "_seq",
+        "countries")
+    return multi.join(seen, "organisationID").select("organisationID", "countries", "reported", "n_rows")
+
+
 def repeated_participation_rows(participations: DataFrame) -> DataFrame:
     """Organisation rows delivered more than once (equal in every column)."""
     groups = participations.groupBy(*participations.columns).agg(F.count(F.lit(1)).alias("n_copies"))
@@ -116,6 +134,11 @@ def org_name_variants_at(spark, data_dir):
     return org_name_variants(combine_programmes(Landing(spark, data_dir).participations))
 
 
+def org_country_changes_at(spark, data_dir):
+    """Organisations recorded under several countries."""
+    return org_country_changes(combine_programmes(Landing(spark, data_dir).participations))
+
+
 def repeated_participation_rows_at(spark, data_dir):
     """Organisation rows delivered more than once."""
     return repeated_participation_rows(Landing(spark, data_dir).participations)

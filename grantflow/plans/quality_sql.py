@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for data-quality checks and analyses."""
 
-from grantflow.plans.participation_sql import CURATED_CTE, SELECTED_CODES_SQL
+from grantflow.plans.participation_sql import CURATED_CTE, SELECTED_CODES_SQL, SELECTED_ROWS_CTE
 
 _W = "WITH " + CURATED_CTE
 
@@ -121,3 +121,20 @@ pc AS (SELECT DISTINCT a.organisationID AS a, o.country FROM m a JOIN orgs o
 SELECT m0.organisationID, COALESCE((SELECT COUNT(*) FROM pr WHERE pr.a = m0.organisationID), 0) AS n_partners,
        m0.n_projects, COALESCE((SELECT COUNT(*) FROM pc WHERE pc.a = m0.organisationID), 0) AS n_countries
 FROM (SELECT organisationID, COUNT(*) AS n_projects FROM m GROUP BY 1) m0"""
+
+ORG_COUNTRY_CHANGES_SQL = _W + """,
+ided AS (SELECT *, prog_rank * 10000000000 + src_row AS ord FROM orgs WHERE organisationID IS NOT NULL),
+per AS (SELECT organisationID, first(country ORDER BY ord) AS reported, COUNT(*) AS n_rows,
+               COUNT(DISTINCT country) AS n FROM ided GROUP BY organisationID),
+cs AS (SELECT organisationID, country, MIN(ord) AS seen FROM ided WHERE country IS NOT NULL GROUP BY ALL),
+cl AS (SELECT organisationID, list(country ORDER BY seen) AS countries FROM cs GROUP BY organisationID)
+SELECT p.organisationID, cl.countries, p.reported, p.n_rows FROM per p JOIN cl USING (organisationID)
+WHERE p.n >= 2"""
+
+SELECTED_COUNTRY_TREND_SQL = "WITH " + SELECTED_ROWS_CTE + """,
+starts AS (SELECT projectID, CAST(year(startDate) AS INTEGER) AS start_year FROM projs
+           QUALIFY row_number() OVER (PARTITION BY projectID ORDER BY prog_rank, src_row) = 1)
+SELECT r.country, r.frameworkProgramme, s.start_year, COUNT(DISTINCT r.projectID) AS n_projects, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE r.ecContribution > 0) AS funded_rows, COALESCE(SUM(r.ecContribution), 0) AS funding
+FROM rows r LEFT JOIN starts s ON s.projectID IS NOT DISTINCT FROM r.projectID
+GROUP BY ALL"""

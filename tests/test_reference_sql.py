@@ -71,6 +71,8 @@ CASES = {
     "selected_country_partners": (I.selected_country_partners_at, QS.SELECTED_COUNTRY_PARTNERS_SQL),
     "latest_loads": (L.latest_loads_at, QS.LATEST_LOADS_SQL),
     "org_partner_counts": (I.org_partner_counts_at, QS.ORG_PARTNER_COUNTS_SQL),
+    "org_country_changes": (Q.org_country_changes_at, QS.ORG_COUNTRY_CHANGES_SQL),
+    "selected_country_trend": (I.selected_country_trend_at, QS.SELECTED_COUNTRY_TREND_SQL),
     "topic_links": (K.topic_links_at, CS.TOPIC_LINKS_SQL),
     "topic_quarantine": (K.topic_quarantine_at, CS.TOPIC_QUARANTINE_SQL),
     "calls_with_funded_projects": (I.calls_with_funded_projects_at, CS.CALLS_WITH_FUNDED_PROJECTS_SQL),
