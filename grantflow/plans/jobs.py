@@ -20,16 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.plans import calendars as K
-from grantflow.plans.calls import CALLS_COLUMNS, calls_with_order
+from grantflow.plans.calls import CALLS_COLUMNS, calls_with_order, topic_quarantine
 from grantflow.plans.loads import build_reports, horizon_data_date, stale_datasets
 from grantflow.plans.participation import participation_rows
+from grantflow.plans.quality import money_parse_failures
 from grantflow.plans.selectors import selected_codes
 from grantflow.session import checkpoint_root, work_dir
 from grantflow.sources import archives as A
 from grantflow.sources.bundles import write_bundle
 from grantflow.sources.curated import curated_tables
 from grantflow.sources.extracts import combine_programmes, curated_projects
-from grantflow.sources.feed import parse_pages, read_call_feed
+from grantflow.sources.feed import read_call_feed
 from grantflow.sources.ledger import read_ledger, record_loads
 from grantflow.sources.snapshots import read_snapshots, seed_snapshots, write_snapshot
 from grantflow.sources.store import path_exists
@@ -52,9 +53,9 @@ def calls_update(spark: SparkSession, pages: DataFrame, snapshot_store: str, out
     ``new_only`` and nothing new (or no baseline) nothing is written.
     """
     run_date = _date(run_date)
-    parsed = parse_pages(pages)
-    quarantine = parsed.where(~F.col("parsable")).select("page_id", "feed_file", F.lit(run_date).alias("run_date"))
-    calls = calls_with_order(read_call_feed(pages))
+    topics = read_call_feed(pages)
+    quarantine = topic_quarantine(pages, topics)
+    calls = calls_with_order(topics)
 
     has_store = path_exists(spark, snapshot_store)
     baseline = None
@@ -136,8 +137,13 @@ def participation_update(spark: SparkSession, feeds: DataFrame, ledger_path: str
         (A.load_archive_orgs(A.read_org_workbooks(members)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("frameworkProgramme")
          .parquet(f"{store}/archive_organisations"))
+    first_build = not path_exists(spark, f"{store}/curated/organisations")
     orgs, projs = curated_tables(spark, combine_programmes(participations), curated_projects(projects),
                                  f"{store}/curated", reloaded=reloaded)
+    if reloaded or first_build:
+        # Money cells that could not be read, kept beside the curated tables they were dropped from.
+        money_parse_failures(participations, projects).write.mode("overwrite").parquet(
+            f"{store}/curated_quarantine/money")
     if reloaded:
         loads = result.where(F.col("reloaded")).select(
             "dataset", F.col("feed_published_at").alias("published_at"), F.current_timestamp().alias("loaded_at"))

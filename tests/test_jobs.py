@@ -35,6 +35,8 @@ def test_calls_update_rerun_and_new_only(spark, scratch):
     stored = read_snapshots(spark, store)
     assert stored.where(F.col("snapshot_date") == "2027-01-04").count() == calls.count()
     assert stored.where(F.col("snapshot_date") != "2027-01-04").count() == t.topic_snapshots.count()
+    reasons = spark.read.parquet(os.path.join(root, "out", "quarantine")).select("reason").distinct().collect()
+    assert "unparsable_page" in {r["reason"] for r in reasons}
     for name in ("call_calendar", "calendar_bars", "calendar_month_bands"):
         assert spark.read.parquet(os.path.join(root, "out", "calendars", name)).count() > 0
     # Against today's own snapshot as the only baseline nothing is new, so new_only writes nothing.
@@ -87,3 +89,4 @@ def test_participation_update(spark, scratch):
     local = participation_update(spark, *args, local=True, force=True, run_date="2027-01-04").collect()
     assert not any(r["reloaded"] for r in local)
     assert os.path.isdir(os.path.join(root, "store", "reports"))
+    assert spark.read.parquet(os.path.join(root, "store", "curated_quarantine", "money")).count() > 0
