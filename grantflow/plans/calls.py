@@ -12,16 +12,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantflow import dimensions as D
 from grantflow.functions.calls import (call_year, cluster_code, destination_code, matches_pillar,
                                        pick_destination)
 from grantflow.functions.dates import epoch_ms_to_date, stage_deadline
-from grantflow.functions.lookup import cluster_name, topic_link
+from grantflow.functions.lookup import cluster_colour, cluster_name, parent_cluster, topic_link
 from grantflow.operators.ordering import keep_first, sorted_distinct
 from grantflow.operators.relational import anti_join_ids
+from grantflow.sources.feed import unparsable_pages
 
 CALLS_COLUMNS = ["ccm2Id", "callYear", "clusterCode", "clusterName", "destination", "destCode", "pubDate",
                  "openDate", "closeDate", "s2Date", "status", "process", "actionType", "callId", "callTitle",
@@ -116,7 +117,6 @@ def removed_calls(calls: DataFrame, snapshots: DataFrame, named: dt.date | str |
 
 def topic_quarantine(pages: DataFrame, topics: DataFrame) -> DataFrame:
     """One row per problem: unparsable pages and topics failing a derivation check."""
-    from grantflow.sources.feed import unparsable_pages
     bad_pages = unparsable_pages(pages).select(
         "page_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("bigint").alias("ccm2Id"),
         F.lit("unparsable_page").alias("reason"))
@@ -203,7 +203,6 @@ def topic_destinations(topics: DataFrame) -> DataFrame:
 
 def cluster_attributes(topics: DataFrame) -> DataFrame:
     """Display name, parent cluster and colour of every cluster code in the feed."""
-    from grantflow.functions.lookup import cluster_colour, parent_cluster
     codes = topics.select(cluster_code("callIdentifier").alias("clusterCode")).where(
         F.col("clusterCode").isNotNull()).distinct()
     name = cluster_name("clusterCode")
@@ -213,7 +212,6 @@ def cluster_attributes(topics: DataFrame) -> DataFrame:
 
 def snapshot_history(snapshots: DataFrame) -> DataFrame:
     """Per snapshot date: tracked topics, additions and removals against the previous date."""
-    from pyspark.sql import Window
     ids = snapshots.select("snapshot_date", "ccm2Id").distinct()
     dates = ids.select("snapshot_date").distinct()
     prev = dates.withColumn("prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
@@ -235,7 +233,6 @@ def topic_first_seen(snapshots: DataFrame) -> DataFrame:
     """Per topic ID: first and last snapshot, snapshots holding it and whether it returned."""
     ids = snapshots.where(F.col("ccm2Id").isNotNull()).select("snapshot_date", "ccm2Id").distinct()
     dates = snapshots.select("snapshot_date").distinct()
-    from pyspark.sql import Window
     ranked = dates.withColumn("_idx", F.row_number().over(Window.orderBy("snapshot_date")))
     per = ids.join(ranked, "snapshot_date").groupBy("ccm2Id").agg(
         F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"),

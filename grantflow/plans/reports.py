@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from grantflow.plans import participation as P
 from grantflow.plans.selectors import resolve_country_selectors, selected_codes
-from grantflow.sources.extracts import combine_programmes, curated_projects
+from grantflow.sources.extracts import ORG_COLUMNS, PROJECT_COLUMNS, combine_programmes, curated_projects
 from grantflow.sources.tables import Landing
 
 DEFAULT_SELECTION = ("NZ", "GB", "pacific")
@@ -112,11 +112,9 @@ def entity_links_at(spark: SparkSession, data_dir: str,
 
 def combine_programmes_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """All programmes' organisation rows, stacked with clean money."""
-    from grantflow.sources.extracts import ORG_COLUMNS
     return combine_programmes(Landing(spark, data_dir).participations).select(*ORG_COLUMNS)
 
 
 def curated_projects_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """All programmes' project rows, stacked with clean money."""
-    from grantflow.sources.extracts import PROJECT_COLUMNS
     return curated_projects(Landing(spark, data_dir).projects).select(*PROJECT_COLUMNS)

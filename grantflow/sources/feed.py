@@ -8,7 +8,7 @@ failing the job. Topics keep their source position (page, array index).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,7 +120,6 @@ def pages_from_files(spark, paths: str | list[str]) -> DataFrame:
              .select(F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_modification_time").alias("fetched_at"),
                      F.col("_metadata.file_name").alias("feed_file"), F.col("value").alias("body")))
-    from pyspark.sql import Window
     ranks = (files.select("_path").distinct()
              .withColumn("page_id", (F.row_number().over(Window.orderBy("_path")) - 1).cast("bigint")))
     return files.join(ranks, "_path").select("page_id", "fetched_at", "feed_file", "body")
