@@ -77,3 +77,34 @@ def test_no_new_calls_against_itself(spark, ids):
     calls = spark.createDataFrame([(i,) for i in ids], "ccm2Id long")
     snap = calls.select(F.lit("2025-01-01").cast("date").alias("snapshot_date"), "ccm2Id")
     assert new_calls(calls, snap).count() == 0
+
+
+def _clean_money_reference(text):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal as Dec
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", t):
+        return None
+    value = Dec(t).quantize(Dec("0.01"), rounding=ROUND_HALF_UP)
+    return value if abs(value) < Dec(10) ** 18 else None
+
+
+_AMOUNT_TEXT = st.one_of(
+    st.none(),
+    st.builds(lambda pad1, sign, whole, frac, pad2: f"{pad1}{sign}{whole}{frac}{pad2}",
+              st.sampled_from(["", " ", "  "]), st.sampled_from(["", "-", "+"]),
+              st.from_regex(r"[0-9]{1,20}", fullmatch=True),
+              st.one_of(st.just(""), st.just("."), st.from_regex(r"\.[0-9]{1,6}", fullmatch=True)),
+              st.sampled_from(["", " ", "\t"])),
+    st.sampled_from(["NaN", "12,5", "1,234.50", "1e3", "", " ", "n/a", "Infinity", ".5", "5.", "--1", "0x10"]))
+
+
+@SETTINGS
+@given(st.lists(_AMOUNT_TEXT, min_size=1, max_size=40))
+def test_clean_money_matches_decimal_reference(spark, texts):
+    from grantflow.functions.money import clean_money
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", clean_money("t").alias("v")).collect()}
+    assert got == {i: _clean_money_reference(t) for i, t in enumerate(texts)}
