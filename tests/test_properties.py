@@ -108,3 +108,39 @@ def test_clean_money_matches_decimal_reference(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["v"] for r in df.select("i", clean_money("t").alias("v")).collect()}
     assert got == {i: _clean_money_reference(t) for i, t in enumerate(texts)}
+
+
+_CALL_ID = st.one_of(
+    st.none(),
+    st.builds(lambda parts: "-".join(parts),
+              st.lists(st.one_of(st.sampled_from(["HORIZON", "CL5", "JU", "Clean", "ER", "D2", "01", "TWO"]),
+                                 st.from_regex(r"[0-9]{1,7}", fullmatch=True)), min_size=1, max_size=6)))
+
+
+def _call_parts_reference(call_id):
+    import re
+    if call_id is None:
+        return (None, None, None)
+    code = re.split(r"-[0-9]{4}", call_id, maxsplit=1)[0]
+    year = re.search(r"[0-9]{4}", call_id)
+    return (code, int(year.group(0)) if year else None, call_id[len(code) + 6:])
+
+
+@SETTINGS
+@given(st.lists(_CALL_ID, min_size=1, max_size=30),
+       st.lists(st.one_of(st.none(), st.integers(-10**12, 4 * 10**12)), min_size=1, max_size=30))
+def test_call_identifiers_and_dates_match_python(spark, ids, millis):
+    import datetime as dt
+
+    from grantflow.functions.calls import call_year, cluster_code, destination_code
+    from grantflow.functions.dates import epoch_ms_to_date
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(ids)], "i int, c string")
+    got = {r["i"]: (r["code"], r["year"], r["dest"]) for r in df.select(
+        "i", cluster_code("c").alias("code"), call_year("c").alias("year"), destination_code("c").alias("dest")
+    ).collect()}
+    assert got == {i: _call_parts_reference(c) for i, c in enumerate(ids)}
+    ms = spark.createDataFrame([(i, m) for i, m in enumerate(millis)], "i int, m long")
+    days = {r["i"]: r["d"] for r in ms.select("i", epoch_ms_to_date("m").alias("d")).collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    assert days == {i: (None if m is None else (epoch + dt.timedelta(milliseconds=m)).date())
+                    for i, m in enumerate(millis)}
