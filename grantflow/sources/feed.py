@@ -69,8 +69,12 @@ def read_call_feed(pages: DataFrame) -> DataFrame:
     Columns carry the topic fields unchanged; nested objects are reduced to
     their abbreviation (or description) arrays. Repeated topics are all kept.
     """
-    parsed = parse_pages(pages).where("parsable")
-    topics = parsed.select("page_id", F.posexplode("doc.fundingData.GrantTenderObj").alias("pos", "t"))
+    # A page that is not valid JSON has no topic array. The outer explode plus a filter on the
+    # generated position drops such pages without a filter on the parsed document, which the
+    # optimizer would evaluate as a second JSON parse of every page.
+    parsed = parse_pages(pages)
+    topics = (parsed.select("page_id", F.posexplode_outer("doc.fundingData.GrantTenderObj").alias("pos", "t"))
+              .where(F.col("pos").isNotNull()))
     t = F.col("t")
     return topics.select(
         "page_id", F.col("pos").cast("int").alias("pos"),
