@@ -115,9 +115,12 @@ def removed_calls(calls: DataFrame, snapshots: DataFrame, named: dt.date | str |
                          *[F.col(f"_r.{c}").alias(c) for c in ("callId", "topicId", "topicTitle", "closeDate")])
 
 
-def topic_quarantine(pages: DataFrame, topics: DataFrame) -> DataFrame:
-    """One row per problem: unparsable pages and topics failing a derivation check."""
-    bad_pages = unparsable_pages(pages).select(
+def topic_quarantine(pages: DataFrame, topics: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per problem: unparsable pages and topics failing a derivation check.
+
+    ``parsed`` may pass the already parsed pages to avoid parsing them again.
+    """
+    bad_pages = unparsable_pages(pages, parsed).select(
         "page_id", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("bigint").alias("ccm2Id"),
         F.lit("unparsable_page").alias("reason"))
     w_first = keep_first(topics.select("page_id", "pos", "ccm2Id"), ["ccm2Id"], ["page_id", "pos"])

@@ -30,7 +30,7 @@ from grantflow.sources import archives as A
 from grantflow.sources.bundles import write_bundle
 from grantflow.sources.curated import curated_tables
 from grantflow.sources.extracts import combine_programmes, curated_projects
-from grantflow.sources.feed import read_call_feed
+from grantflow.sources.feed import parse_pages, topics_of
 from grantflow.sources.ledger import read_ledger, record_loads
 from grantflow.sources.snapshots import read_snapshots, seed_snapshots, write_snapshot
 from grantflow.sources.store import path_exists
@@ -53,8 +53,13 @@ def calls_update(spark: SparkSession, pages: DataFrame, snapshot_store: str, out
     ``new_only`` and nothing new (or no baseline) nothing is written.
     """
     run_date = _date(run_date)
-    topics = read_call_feed(pages)
-    quarantine = topic_quarantine(pages, topics)
+    # Pages are parsed once into the shared checkpoint folder; the quarantine, the calls
+    # table and the calendars all read that copy.
+    checkpoint_root(spark)
+    parsed = parse_pages(pages).select("page_id", "feed_file", "parsable", "doc.fundingData").withColumn(
+        "doc", F.struct("fundingData")).drop("fundingData").checkpoint()
+    topics = topics_of(parsed)
+    quarantine = topic_quarantine(pages, topics, parsed)
     calls = calls_with_order(topics)
 
     has_store = path_exists(spark, snapshot_store)

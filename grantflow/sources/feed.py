@@ -58,21 +58,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return parsed.withColumn("parsable", ~broken)
 
 
-def unparsable_pages(pages: DataFrame) -> DataFrame:
-    """Pages whose body is not valid JSON: page_id and feed_file."""
-    return parse_pages(pages).where(~F.col("parsable")).select("page_id", "feed_file")
+def unparsable_pages(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Pages whose body is not valid JSON: page_id and feed_file.
 
+    ``parsed`` may pass the already parsed pages (``parse_pages``) to reuse them.
+    """
+    parsed = parse_pages(pages) if parsed is None else parsed
+    return parsed.where(~F.col("parsable")).select("page_id", "feed_file")
 
-def read_call_feed(pages: DataFrame) -> DataFrame:
-    """One row per topic record of every parsable page, with its position.
 
-    Columns carry the topic fields unchanged; nested objects are reduced to
-    their abbreviation (or description) arrays. Repeated topics are all kept.
-    """
+def topics_of(parsed: DataFrame) -> DataFrame:
+    """Topic records of parsed pages (``parse_pages``), one row per array element."""
     # A page that is not valid JSON has no topic array. The outer explode plus a filter on the
     # generated position drops such pages without a filter on the parsed document, which the
     # optimizer would evaluate as a second JSON parse of every page.
-    parsed = parse_pages(pages)
     topics = (parsed.select("page_id", F.posexplode_outer("doc.fundingData.GrantTenderObj").alias("pos", "t"))
               .where(F.col("pos").isNotNull()))
     t = F.col("t")
@@ -91,6 +90,15 @@ def read_call_feed(pages: DataFrame) -> DataFrame:
     )
 
 
+def read_call_feed(pages: DataFrame) -> DataFrame:
+    """One row per topic record of every parsable page, with its position.
+
+    Columns carry the topic fields unchanged; nested objects are reduced to
+    their abbreviation (or description) arrays. Repeated topics are all kept.
+    """
+    return topics_of(parse_pages(pages))
+
+
 def flatten_topics(topics: DataFrame) -> DataFrame:
     """Flat, positional view: nested abbreviations and the first two divisions.
 
