@@ -23,6 +23,7 @@ def _ts(*args) -> dt.datetime:
 
 
 def test_feed_published_at_uses_last_item(spark):
+    # Feeds made up for the test; feed 3 is deliberately truncated XML.
     feeds = spark.createDataFrame([
         (1, "FP7", _ts(2024, 1, 2), _rss("Tue, 14 May 2024 09:30:00 +0200", "Wed, 01 Nov 2023 13:35:57 +0100")),
         (2, "H2020", _ts(2024, 1, 3), _rss()),

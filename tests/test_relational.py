@@ -106,6 +106,7 @@ def test_feed_files_read_like_feed_pages(spark, scratch):
         json.dump({"fundingData": {"GrantTenderObj": [topic, other]}, "totalResults": 2}, fh, indent=2)
     with open(os.path.join(folder, "page-00001.json"), "w") as fh:
         json.dump({"fundingData": {"GrantTenderObj": [dict(topic, title="later copy")]}}, fh)
+    # A deliberately truncated page, made up for the test.
     with open(os.path.join(folder, "page-00002.json"), "w") as fh:
         fh.write('{"fundingData": {"GrantTenderObj": [{"ccm2Id": 9')
     pages = pages_from_files(spark, folder)
