@@ -279,3 +279,18 @@ agg AS (SELECT m.subCall, COUNT(DISTINCT m.projectID) AS n, COALESCE(SUM(f.ecMax
         FROM matches m JOIN first_rows f ON f.projectID = m.projectID GROUP BY m.subCall)
 SELECT c.callId, c.clusterCode, c.callYear, COALESCE(a.n, 0) AS n_projects, COALESCE(a.s, 0) AS ec_max
 FROM per_call c LEFT JOIN agg a ON a.subCall = c.callId"""
+
+# Stored rows of today's snapshot for run date 2027-01-04.
+WRITE_SNAPSHOT_SQL = "WITH " + CALLS_CTE + """
+SELECT DATE '2027-01-04' AS snapshot_date, ccm2Id, callId, topicId, topicTitle, closeDate, status FROM calls"""
+
+# Rows of the calls job for run date 2027-01-04, flagged against the latest earlier snapshot.
+CALLS_UPDATE_SQL = "WITH " + CALLS_CTE + """,
+base AS (SELECT ccm2Id FROM topic_snapshots WHERE snapshot_date = (
+           SELECT max(snapshot_date) FROM topic_snapshots WHERE snapshot_date <> DATE '2027-01-04'))
+SELECT DATE '2027-01-04' AS snapshot_date,
+       NOT EXISTS (SELECT 1 FROM base b WHERE b.ccm2Id IS NOT DISTINCT FROM c.ccm2Id) AS is_new, c.*
+FROM calls c"""
+
+# The incremental calls table ends equal to the batch calls table.
+CALLS_FEED_STREAM_SQL = CALLS_TABLE_SQL

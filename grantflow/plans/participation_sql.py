@@ -188,3 +188,14 @@ ENTITY_LINKS_SQL = _PREFIX + f"""
 SELECT DISTINCT PIC, projectID, {_LINK.format(base=D.ORG_URL, col='PIC')} AS orgLink,
        {_LINK.format(base=D.PROJECT_URL, col='projectID')} AS projectLink
 FROM rows"""
+
+# Selectors NZ, gb, pacific, nordics, EL, ZZ, NA as (selector, extract code) pairs.
+_SELECTOR_PAIRS = ([("NZ", "NZ"), ("gb", "UK")] + [("pacific", c) for c in D.COUNTRY_SETS["pacific"]]
+                   + [("nordics", c) for c in D.COUNTRY_SETS["nordics"]] + [("EL", "EL"), ("ZZ", "ZZ"), ("NA", "NA")])
+
+RESOLVE_COUNTRY_SELECTORS_SQL = "WITH sel(selector, code) AS (VALUES " + ", ".join(
+    f"('{s}', '{c}')" for s, c in _SELECTOR_PAIRS) + """)
+SELECT s.selector, s.code,
+       EXISTS (SELECT 1 FROM country_codes k
+               WHERE k.code = CASE WHEN s.code = 'UK' THEN 'GB' ELSE s.code END) AS valid
+FROM sel s"""

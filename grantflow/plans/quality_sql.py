@@ -138,3 +138,35 @@ SELECT r.country, r.frameworkProgramme, s.start_year, COUNT(DISTINCT r.projectID
        COUNT(*) FILTER (WHERE r.ecContribution > 0) AS funded_rows, COALESCE(SUM(r.ecContribution), 0) AS funding
 FROM rows r LEFT JOIN starts s ON s.projectID IS NOT DISTINCT FROM r.projectID
 GROUP BY ALL"""
+
+SAVE_CURATED_TABLES_SQL = _W + """,
+o AS (SELECT frameworkProgramme, COUNT(*) AS org_rows, COALESCE(SUM(ecContribution), 0) AS ec_total
+      FROM orgs GROUP BY 1),
+p AS (SELECT frameworkProgramme, COUNT(*) AS project_rows FROM projs GROUP BY 1)
+SELECT COALESCE(o.frameworkProgramme, p.frameworkProgramme) AS frameworkProgramme,
+       COALESCE(o.org_rows, 0) AS org_rows, COALESCE(p.project_rows, 0) AS project_rows,
+       COALESCE(o.ec_total, 0) AS ec_total
+FROM o FULL JOIN p ON o.frameworkProgramme = p.frameworkProgramme"""
+
+# Row counts of the four reports saved for selectors NZ GB pacific on run date 2027-01-04.
+WRITE_REPORT_BUNDLE_SQL = "WITH " + SELECTED_ROWS_CTE + """,
+data_date AS (
+  SELECT CAST(timezone('UTC', arg_max(published_at, (loaded_at, COALESCE(epoch_us(published_at),
+                                                     -9223372036854775807)))) AS DATE) AS d
+  FROM load_ledger WHERE dataset = 'HORIZON'),
+counts AS (
+  SELECT 'participation_report' AS report, (SELECT COUNT(*) FROM rows) AS n_rows
+  UNION ALL SELECT 'org_summary', (SELECT COUNT(DISTINCT PIC) FROM rows)
+  UNION ALL SELECT 'project_summary', (SELECT COUNT(*) FROM (SELECT DISTINCT projectAcronym FROM rows))
+  UNION ALL SELECT 'country_summary', (SELECT COUNT(DISTINCT country) FROM rows))
+SELECT report, 'NZ_GB_pacific' AS selectors, (SELECT d FROM data_date) AS data_date,
+       DATE '2027-01-04' AS run_date, n_rows
+FROM counts"""
+
+# The streamed ledger ends equal to the batch reading of the ledger.
+LEDGER_STREAM_LATEST_SQL = LATEST_LOADS_SQL
+
+PARTICIPATION_STREAM_TOTALS_SQL = _W + """
+SELECT frameworkProgramme, country, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE ecContribution > 0) AS funded_rows,
+       COALESCE(SUM(ecContribution), 0) AS funding
+FROM orgs GROUP BY ALL"""

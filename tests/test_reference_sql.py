@@ -13,7 +13,9 @@ from grantflow.plans import insights as I
 from grantflow.plans import loads as L
 from grantflow.plans import quality as Q
 from grantflow.plans import quality_sql as QS
+from grantflow.plans import jobs as J
 from grantflow.plans import reports as R
+from grantflow.streaming import incremental as ST
 
 CASES = {
     "participation_report": (R.participation_report_at, PS.PARTICIPATION_REPORT_SQL),
@@ -73,6 +75,14 @@ CASES = {
     "org_partner_counts": (I.org_partner_counts_at, QS.ORG_PARTNER_COUNTS_SQL),
     "org_country_changes": (Q.org_country_changes_at, QS.ORG_COUNTRY_CHANGES_SQL),
     "selected_country_trend": (I.selected_country_trend_at, QS.SELECTED_COUNTRY_TREND_SQL),
+    "write_snapshot": (L.write_snapshot_at, CS.WRITE_SNAPSHOT_SQL),
+    "calls_update": (J.calls_update_at, CS.CALLS_UPDATE_SQL),
+    "calls_feed_stream": (ST.calls_feed_stream_at, CS.CALLS_FEED_STREAM_SQL),
+    "save_curated_tables": (L.save_curated_tables_at, QS.SAVE_CURATED_TABLES_SQL),
+    "write_report_bundle": (L.write_report_bundle_at, QS.WRITE_REPORT_BUNDLE_SQL),
+    "ledger_stream_latest": (ST.ledger_stream_latest_at, QS.LEDGER_STREAM_LATEST_SQL),
+    "participation_stream_totals": (ST.participation_stream_totals_at, QS.PARTICIPATION_STREAM_TOTALS_SQL),
+    "resolve_country_selectors": (R.resolve_country_selectors_at, PS.RESOLVE_COUNTRY_SELECTORS_SQL),
     "topic_links": (K.topic_links_at, CS.TOPIC_LINKS_SQL),
     "topic_quarantine": (K.topic_quarantine_at, CS.TOPIC_QUARANTINE_SQL),
     "calls_with_funded_projects": (I.calls_with_funded_projects_at, CS.CALLS_WITH_FUNDED_PROJECTS_SQL),
