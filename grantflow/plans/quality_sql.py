@@ -170,3 +170,12 @@ PARTICIPATION_STREAM_TOTALS_SQL = _W + """
 SELECT frameworkProgramme, country, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE ecContribution > 0) AS funded_rows,
        COALESCE(SUM(ecContribution), 0) AS funding
 FROM orgs GROUP BY ALL"""
+
+# Components as a reachability closure: fine for checking small tables, quadratic in a component's size.
+ORG_COLLABORATION_COMPONENTS_SQL = """
+WITH RECURSIVE m AS (SELECT DISTINCT organisationID AS o, projectID AS p FROM participations
+                     WHERE organisationID IS NOT NULL),
+edges AS (SELECT DISTINCT a.o AS x, b.o AS y FROM m a JOIN m b ON a.p = b.p),
+reach(x, y) AS (SELECT x, y FROM edges UNION SELECT r.x, e.y FROM reach r JOIN edges e ON r.y = e.x),
+comp AS (SELECT x AS organisationID, MIN(y) AS component FROM reach GROUP BY x)
+SELECT organisationID, component, COUNT(*) OVER (PARTITION BY component) AS component_size FROM comp"""

@@ -83,6 +83,7 @@ CASES = {
     "ledger_stream_latest": (ST.ledger_stream_latest_at, QS.LEDGER_STREAM_LATEST_SQL),
     "participation_stream_totals": (ST.participation_stream_totals_at, QS.PARTICIPATION_STREAM_TOTALS_SQL),
     "resolve_country_selectors": (R.resolve_country_selectors_at, PS.RESOLVE_COUNTRY_SELECTORS_SQL),
+    "org_collaboration_components": (I.org_collaboration_components_at, QS.ORG_COLLABORATION_COMPONENTS_SQL),
     "topic_links": (K.topic_links_at, CS.TOPIC_LINKS_SQL),
     "topic_quarantine": (K.topic_quarantine_at, CS.TOPIC_QUARANTINE_SQL),
     "calls_with_funded_projects": (I.calls_with_funded_projects_at, CS.CALLS_WITH_FUNDED_PROJECTS_SQL),
