@@ -88,8 +88,10 @@ def calls_update(spark: SparkSession, pages: DataFrame, snapshot_store: str, out
     if calendars:
         ordered = staged.drop("snapshot_date", "is_new")
         cal = K.call_calendar(ordered)
+        extent = K.calendar_extent(cal)
         tables = {"call_calendar": cal, "calendar_bars": K.calendar_bars(cal),
-                  "calendar_month_bands": K.calendar_month_bands(K.calendar_extent(cal))}
+                  "calendar_month_bands": K.calendar_month_bands(extent),
+                  "calendar_year_boundaries": K.calendar_year_boundaries(extent)}
         for name, df in tables.items():
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("calendarYear").parquet(f"{out_dir}/calendars/{name}"))

@@ -37,7 +37,7 @@ def test_calls_update_rerun_and_new_only(spark, scratch):
     assert stored.where(F.col("snapshot_date") != "2027-01-04").count() == t.topic_snapshots.count()
     reasons = spark.read.parquet(os.path.join(root, "out", "quarantine")).select("reason").distinct().collect()
     assert "unparsable_page" in {r["reason"] for r in reasons}
-    for name in ("call_calendar", "calendar_bars", "calendar_month_bands"):
+    for name in ("call_calendar", "calendar_bars", "calendar_month_bands", "calendar_year_boundaries"):
         assert spark.read.parquet(os.path.join(root, "out", "calendars", name)).count() > 0
     # Against today's own snapshot as the only baseline nothing is new, so new_only writes nothing.
     solo = os.path.join(root, "solo")
