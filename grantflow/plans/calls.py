@@ -108,6 +108,7 @@ def removed_calls(calls: DataFrame, snapshots: DataFrame, named: dt.date | str |
     """Baseline topics the current calls table no longer lists."""
     base = latest_snapshot(snapshots, named)
     gone = anti_join_ids(base, calls, "ccm2Id")
+    # Copies of an ID within one snapshot are identical; min_by just makes the pick deterministic.
     firsts = gone.groupBy("ccm2Id").agg(
         F.min_by(F.struct("snapshot_date", "callId", "topicId", "topicTitle", "closeDate"),
                  F.struct("callId", "topicId", "topicTitle", "closeDate")).alias("_r"))
@@ -217,6 +218,7 @@ def snapshot_history(snapshots: DataFrame) -> DataFrame:
     """Per snapshot date: tracked topics, additions and removals against the previous date."""
     ids = snapshots.select("snapshot_date", "ccm2Id").distinct()
     dates = ids.select("snapshot_date").distinct()
+    # The window sees one row per snapshot date, never the topics themselves.
     prev = dates.withColumn("prev_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
     cur = ids.join(prev, "snapshot_date")
     older = ids.select(F.col("snapshot_date").alias("prev_date"), F.col("ccm2Id").alias("_pid"))
@@ -236,6 +238,7 @@ def topic_first_seen(snapshots: DataFrame) -> DataFrame:
     """Per topic ID: first and last snapshot, snapshots holding it and whether it returned."""
     ids = snapshots.where(F.col("ccm2Id").isNotNull()).select("snapshot_date", "ccm2Id").distinct()
     dates = snapshots.select("snapshot_date").distinct()
+    # Position of each snapshot date (one row per date) to spot gaps between first and last sighting.
     ranked = dates.withColumn("_idx", F.row_number().over(Window.orderBy("snapshot_date")))
     per = ids.join(ranked, "snapshot_date").groupBy("ccm2Id").agg(
         F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"),
