@@ -54,3 +54,16 @@ def test_feed_pages_are_parsed_once_and_pruned(spark):
     plan = plan_of(feeds.calls_table_at(spark, data_dir("sf0.001")))
     assert plan.count("from_json(") == 1
     assert "ReadSchema: struct<page_id:bigint,body:string>" in plan
+
+
+def test_first_per_key_limits_before_the_shuffle(spark):
+    plan = plan_of(feeds.calls_table_at(spark, data_dir("sf0.001")))
+    tree = plan.split("\n\n")[0]
+    exchange = tree.index("Exchange")
+    # A group limit sits below the shuffle, so a hot key sends one row per task.
+    assert "WindowGroupLimit" in tree[exchange:]
+
+
+def test_summaries_do_not_expand_rows(spark):
+    for job in (reports.org_summary_at, reports.country_summary_at, reports.all_orgs_summary_at):
+        assert "Expand" not in plan_of(job(spark, data_dir("sf0.001")))
