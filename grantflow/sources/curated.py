@@ -17,13 +17,24 @@ from grantflow.sources.extracts import money_sum
 from grantflow.sources.store import path_exists
 
 
-def _write(df: DataFrame, path: str, programmes: Sequence[str] | None) -> None:
+def _write(df: DataFrame, path: str, programmes: Sequence[str] | None, cluster: Sequence[str] = ()) -> None:
     if programmes is not None:
         df = df.where(F.col("frameworkProgramme").isin(list(programmes)))
+    if cluster:
+        # Files and row groups hold narrow ranges of the cluster columns, so Parquet statistics
+        # let selective filters (a country selection) skip most of the data. The trailing key
+        # columns split a dominant value (a large country) over several writer tasks.
+        keys = ["frameworkProgramme", *cluster]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if programmes is not None else "static")
      .partitionBy("frameworkProgramme").parquet(path))
 
 
+# Organisation rows are read mostly by country selection, projects by project ID.
+_ORG_CLUSTER = ("country", "projectID", "src_row")
+_PROJECT_CLUSTER = ("projectID", "src_row")
+
+
 def curated_tables(spark: SparkSession, orgs: DataFrame, projects: DataFrame, store: str,
                    rebuild: bool = False, reloaded: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(organisations, projects) as stored under ``store``, refreshed when needed.
@@ -35,11 +46,11 @@ def curated_tables(spark: SparkSession, orgs: DataFrame, projects: DataFrame, st
     org_path, project_path = f"{store}/organisations", f"{store}/projects"
     missing = not (path_exists(spark, org_path) and path_exists(spark, project_path))
     if missing or rebuild:
-        _write(orgs, org_path, None)
-        _write(projects, project_path, None)
+        _write(orgs, org_path, None, _ORG_CLUSTER)
+        _write(projects, project_path, None, _PROJECT_CLUSTER)
     elif reloaded:
-        _write(orgs, org_path, reloaded)
-        _write(projects, project_path, reloaded)
+        _write(orgs, org_path, reloaded, _ORG_CLUSTER)
+        _write(projects, project_path, reloaded, _PROJECT_CLUSTER)
     return spark.read.parquet(org_path), spark.read.parquet(project_path)
 
 

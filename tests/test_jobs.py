@@ -90,3 +90,16 @@ def test_participation_update(spark, scratch):
     assert not any(r["reloaded"] for r in local)
     assert os.path.isdir(os.path.join(root, "store", "reports"))
     assert spark.read.parquet(os.path.join(root, "store", "curated_quarantine", "money")).count() > 0
+
+
+def test_curated_organisations_are_clustered_by_country(spark, scratch):
+    import pyarrow.parquet as pq
+    t = Landing(spark, data_dir("sf0.01"))
+    store = os.path.join(scratch, "clustered")
+    curated_tables(spark, combine_programmes(t.participations), curated_projects(t.projects), store)
+    folder = os.path.join(store, "organisations", "frameworkProgramme=H2020")
+    for name in sorted(os.listdir(folder)):
+        if name.endswith(".parquet"):
+            countries = pq.read_table(os.path.join(folder, name), columns=["country"]).column(0).to_pylist()
+            present = [c for c in countries if c is not None]
+            assert present == sorted(present)
