@@ -8,10 +8,12 @@ failing the job. Topics keep their source position (page, array index).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grantflow.operators.ordering import positions
+
 _ABBREV = T.StructType([T.StructField("abbreviation", T.StringType())])
 _DIVISION = T.StructType([T.StructField("abbreviation", T.StringType()),
                           T.StructField("description", T.StringType())])
@@ -126,12 +128,13 @@ def pages_from_files(spark, paths: str | list[str]) -> DataFrame:
 
     Each file becomes one row (page_id, fetched_at, feed_file, body); page IDs
     follow the file paths in sorted order, and ``fetched_at`` is the file's
-    modification time. Only the paths (one row per file) are ranked together.
+    modification time. Paths are numbered with a distributed position, so a
+    landing of very many files is not ranked in one task.
     """
     files = (spark.read.text(paths, wholetext=True)
              .select(F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_modification_time").alias("fetched_at"),
                      F.col("_metadata.file_name").alias("feed_file"), F.col("value").alias("body")))
-    ranks = (files.select("_path").distinct()
-             .withColumn("page_id", (F.row_number().over(Window.orderBy("_path")) - 1).cast("bigint")))
-    return files.join(ranks, "_path").select("page_id", "fetched_at", "feed_file", "body")
+    ranks = positions(files.select("_path").distinct(), [], [F.asc("_path")], "page_id")
+    return files.join(ranks, "_path").select(F.col("page_id").cast("bigint").alias("page_id"), "fetched_at",
+                                             "feed_file", "body")
