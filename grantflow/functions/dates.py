@@ -54,11 +54,12 @@ def parse_stamp(text: Column | str) -> Column:
     return F.try_to_timestamp(F.trim(text), F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
 
-_DATE_STYLES = {"iso": "yyyy-MM-dd", "compact": "yyyyMMdd", "month": "MMM-yyyy"}
+_DATE_STYLES = {"iso": "yyyy-MM-dd", "compact": "yyyyMMdd", "month": "MMM-yyyy", "stamp": "yyyy-MM-dd HH:mm:ss Z"}
 
 
 def format_date(d: Column | str, style: str = "iso") -> Column:
-    """A date as text: ``iso`` (2024-05-14), ``compact`` (20240514) or ``month`` (May-2024)."""
+    """A date or instant as text: ``iso`` (2024-05-14), ``compact`` (20240514), ``month`` (May-2024)
+    or ``stamp`` (2024-05-14 09:30:00 +0000, in the session time zone with its offset)."""
     d = F.col(d) if isinstance(d, str) else d
     return F.date_format(d, _DATE_STYLES[style])
 

@@ -116,3 +116,10 @@ def test_feed_files_read_like_feed_pages(spark, scratch):
     calls = calls_table(read_call_feed(pages)).collect()
     assert len(calls) == 1 and calls[0]["topicTitle"] == "T" and calls[0]["destination"] == "Energy"
     assert calls[0]["clusterCode"] == "HORIZON-CL5" and calls[0]["destCode"] == "D3-01"
+
+
+def test_stamp_round_trip(spark):
+    from grantflow.functions.dates import format_date, parse_stamp
+    row = spark.createDataFrame([(dt.datetime(2024, 5, 14, 7, 30),)], "t timestamp").select(
+        parse_stamp(format_date("t", "stamp")).alias("back"), format_date("t", "stamp").alias("text")).first()
+    assert row["back"] == dt.datetime(2024, 5, 14, 7, 30) and row["text"] == "2024-05-14 07:30:00 +0000"
