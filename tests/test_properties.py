@@ -144,3 +144,35 @@ def test_call_identifiers_and_dates_match_python(spark, ids, millis):
     epoch = dt.datetime(1970, 1, 1)
     assert days == {i: (None if m is None else (epoch + dt.timedelta(milliseconds=m)).date())
                     for i, m in enumerate(millis)}
+
+
+_KEYED = st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.sampled_from("abcde")),
+                            st.integers(-5, 5)), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(_KEYED)
+def test_ordering_operators_match_python(spark, rows):
+    from grantflow.operators import ordered_distinct, positions, top_per_group
+    data = [(g, v, o, i) for i, (g, v, o) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g long, v string, o int, i long")
+
+    def sort_key(r):  # o descending, then i ascending
+        return (-r[2], r[3])
+
+    want_pos, want_lists, want_top = {}, {}, set()
+    for g in {r[0] for r in data}:
+        group = sorted([r for r in data if r[0] == g], key=sort_key)
+        for n, r in enumerate(group):
+            want_pos[r[3]] = n
+        firsts = {}
+        for r in sorted([r for r in data if r[0] == g], key=lambda r: r[3]):
+            firsts.setdefault(r[1], r[3])
+        want_lists[g] = [v for v, _ in sorted(firsts.items(), key=lambda kv: kv[1])]
+        want_top |= {(r[3], n + 1) for n, r in enumerate(group[:3])}
+
+    order = [F.desc("o"), F.asc("i")]
+    got_pos = {r["i"]: r["p"] for r in positions(df, ["g"], order, "p").collect()}
+    got_lists = {r["g"]: r["vs"] for r in ordered_distinct(df, ["g"], "v", "i", "vs").collect()}
+    got_top = {(r["i"], r["rank"]) for r in top_per_group(df, ["g"], order, 3).collect()}
+    assert got_pos == want_pos and got_lists == want_lists and got_top == want_top
