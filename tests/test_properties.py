@@ -176,3 +176,24 @@ def test_ordering_operators_match_python(spark, rows):
     got_lists = {r["g"]: r["vs"] for r in ordered_distinct(df, ["g"], "v", "i", "vs").collect()}
     got_top = {(r["i"], r["rank"]) for r in top_per_group(df, ["g"], order, 3).collect()}
     assert got_pos == want_pos and got_lists == want_lists and got_top == want_top
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(1, 12)), max_size=20),
+       st.lists(st.integers(1, 12), max_size=20))
+def test_new_removed_and_unchanged_partition_the_ids(spark, current, baseline):
+    from grantflow.plans.calls import removed_calls
+    calls = spark.createDataFrame([(i,) for i in current], "ccm2Id long")
+    snaps = spark.createDataFrame([("2025-01-01", i, None, None, None, None) for i in baseline],
+                                  "snapshot_date string, ccm2Id long, callId string, topicId string, "
+                                  "topicTitle string, closeDate date").withColumn(
+        "snapshot_date", F.col("snapshot_date").cast("date"))
+    fresh = {r["ccm2Id"] for r in new_calls(calls, snaps).collect()}
+    gone = [r["ccm2Id"] for r in removed_calls(calls, snaps).collect()]
+    assert len(gone) == len(set(gone))
+    unchanged = set(current) & set(baseline)
+    if baseline:
+        assert fresh | set(gone) | unchanged == set(current) | set(baseline)
+        assert not (fresh & set(gone)) and not (fresh & unchanged) and not (set(gone) & unchanged)
+    else:
+        assert fresh == set() and gone == []
