@@ -125,3 +125,15 @@ def test_partner_counts_on_landed_rows(spark):
     got = {r["organisationID"]: (r["n_partners"], r["n_projects"], r["n_countries"])
            for r in I.org_partner_counts(orgs, pair_limit=4).collect()}
     assert got == _partners_brute(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_selected_countries_agree_with_all_countries(spark, folder):
+    from compare import spark_rows
+    from grantflow.plans import reports
+    selected = reports.country_summary_at(spark, data_dir(folder))
+    everyone = reports.all_countries_summary_at(spark, data_dir(folder))
+    codes = [r["country"] for r in selected.select("country").collect()]
+    assert codes
+    cols = selected.columns
+    assert sorted(spark_rows(selected, cols)) == sorted(spark_rows(everyone.where(F.col("country").isin(codes)), cols))
