@@ -99,3 +99,17 @@ def test_landed_archives_decode(spark):
     orgs = loads.load_archive_orgs_at(spark, data_dir("sf0.01"))
     assert orgs.count() > 0
     assert orgs.where("frameworkProgramme IS NULL").count() == 0
+
+
+def test_landed_project_workbooks_type(spark):
+    from conftest import data_dir
+    from grantflow.plans import loads
+    text = loads.read_project_workbooks_at(spark, data_dir("sf0.01"))
+    typed = A.load_archive_projects(text)
+    assert typed.count() == text.count() > 0
+    assert typed.where("frameworkProgramme IS NULL").count() == 0
+    # Whole-number IDs and ISO dates in the text come through typed; nothing else is invented.
+    assert typed.where("projectID IS NULL").count() == text.where(
+        "NOT (trim(id) RLIKE '^[+-]?[0-9]+(\\\\.0*)?$') OR id IS NULL").count()
+    assert typed.where("startDate IS NULL").count() == text.where(
+        "startDate IS NULL OR try_to_date(startDate) IS NULL").count()
