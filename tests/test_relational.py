@@ -123,3 +123,30 @@ def test_stamp_round_trip(spark):
     row = spark.createDataFrame([(dt.datetime(2024, 5, 14, 7, 30),)], "t timestamp").select(
         parse_stamp(format_date("t", "stamp")).alias("back"), format_date("t", "stamp").alias("text")).first()
     assert row["back"] == dt.datetime(2024, 5, 14, 7, 30) and row["text"] == "2024-05-14 07:30:00 +0000"
+
+
+def test_shipped_package_has_every_module():
+    import os
+    import zipfile
+
+    import grantflow
+    from grantflow import session
+    root = os.path.dirname(grantflow.__file__)
+    modules = {os.path.relpath(os.path.join(d, f), os.path.dirname(root))
+               for d, _, files in os.walk(root) for f in files if f.endswith(".py")}
+    packages = {os.path.dirname(m) for m in modules}
+    assert all(os.path.join(p, "__init__.py") in modules for p in packages)
+
+    class _Context:
+        applicationId = "test-app"
+        added = []
+
+        def addPyFile(self, path):
+            self.added.append(path)
+
+    class _Session:
+        sparkContext = _Context()
+
+    session.ship_package(_Session())
+    with zipfile.ZipFile(_Context.added[0]) as zf:
+        assert set(zf.namelist()) == modules
