@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from grantflow.llm.quality import OrdinalModel, fit_quality, graded_labels, score_quality
+from grantflow.llm.classifier import OrdinalModel, fit_quality, graded_labels, score_quality
 
 
 @pytest.fixture(scope="module")
