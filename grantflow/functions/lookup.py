@@ -52,14 +52,11 @@ def iso_country(code: Column | str) -> Column:
 
 
 def country_dimension(countries: DataFrame) -> DataFrame:
-    """Two-letter codes with names, one row per code, marked for broadcast.
+    """Country codes with names, one row per code.
 
-    The filter on two-letter codes bounds the table at 676 rows, which is what
-    makes broadcasting it safe whatever the input holds.
+    Spark broadcasts the table when its measured size allows it.
     """
-    dim = (countries.where(F.length("code") == 2)
-           .groupBy("code").agg(F.min("name").alias("name")))
-    return F.broadcast(dim)
+    return countries.where(F.col("code").isNotNull()).groupBy("code").agg(F.min("name").alias("name"))
 
 
 def with_country_name(df: DataFrame, countries: DataFrame, code_col: str = "country",

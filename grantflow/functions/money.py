@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 MONEY_TYPE = "decimal(20,2)"
 
 # An optional sign, digits, and an optional decimal point with a fraction.
-_AMOUNT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+_AMOUNT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 # A whole number, optionally written with a point and zeros (``999.0``).
-_WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
+_WHOLE = r"^[+-]?[0-9]+(\.0*)?\z"
 
 
 def clean_money(text: Column | str) -> Column:

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from grantflow.session import checkpoint_root
 
 
-def connected_components(memberships: DataFrame, member: str, group: str,
-                         max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """One row per member with ``component`` (least member reachable) and ``component_size``.
 
     ``memberships`` holds (member, group) rows; NULL members are ignored, NULL
@@ -32,7 +31,8 @@ def connected_components(memberships: DataFrame, member: str, group: str,
              .select(F.col(member).alias("m"), F.col(group).alias("g")).distinct())
     linked = edges.where(F.col("g").isNotNull())
     labels = edges.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for i in range(max_iterations):
+    changed = 1
+    while changed:
         group_label = (linked.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel")))
         proposed = (linked.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("proposed")))
         stepped = (labels.join(proposed, "m", "left")
@@ -42,14 +42,9 @@ def connected_components(memberships: DataFrame, member: str, group: str,
         updated = (stepped.join(hops, stepped["label"] == hops["_hop_m"], "left")
                    .select("m", F.least("label", F.coalesce("_hop_label", "label")).alias("label"), "old")
                    .withColumn("changed", F.col("label") < F.col("old")).drop("old"))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
+        updated = updated.checkpoint()
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("m", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("m").alias(member), F.col("label").alias("component"), "component_size"))

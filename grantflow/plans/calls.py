@@ -188,7 +188,7 @@ def topic_dates(topics: DataFrame) -> DataFrame:
         epoch_ms_to_date("plannedOpeningDateLong").alias("openDate"),
         stage_deadline("deadlineDatesLong", 0).alias("closeDate"),
         stage_deadline("deadlineDatesLong", 1).alias("s2Date"),
-        F.coalesce(F.size("deadlineDatesLong"), F.lit(0)).cast("int").alias("n_deadlines"))
+        F.when(F.col("deadlineDatesLong").isNull(), 0).otherwise(F.size("deadlineDatesLong")).cast("int").alias("n_deadlines"))
 
 
 def call_identifier_parts(topics: DataFrame) -> DataFrame:

@@ -98,42 +98,23 @@ def org_collaboration_components(orgs: DataFrame) -> DataFrame:
     return connected_components(orgs.select("organisationID", "projectID"), "organisationID", "projectID")
 
 
-def org_partner_counts(orgs: DataFrame, pair_limit: int = 1000) -> DataFrame:
+def org_partner_counts(orgs: DataFrame) -> DataFrame:
     """Per organisation: distinct partners, projects and partner countries.
 
-    Exact without listing every member pair of large projects. Projects with
-    at most ``pair_limit`` member organisations yield explicit partner pairs
-    (at most ``pair_limit`` per membership). Partners reached through larger
-    projects are counted through each organisation's set of large projects:
-    organisations are grouped by that set, and the partners through large
-    projects of A are all organisations whose set overlaps A's. Explicit pairs
-    already covered that way are not counted twice. Partner countries come
-    from a per-project country table, bounded by the country dimension.
+    Organisations with the same set of projects have the same partners, so they
+    are counted as one group. A large project mostly consists of organisations
+    without other projects, which are a single group; pairs are formed between
+    the groups of a project only. Partner countries come from a per-project
+    country table, bounded by the country dimension.
     """
     ided = orgs.where(F.col("organisationID").isNotNull())
     members = ided.select(F.col("projectID").alias("p"), F.col("organisationID").alias("a")).distinct()
-    sizes = members.groupBy("p").agg(F.count(F.lit(1)).alias("m"))
-    sized = members.join(sizes, "p")
-    small = sized.where(F.col("m") <= pair_limit).select("p", "a")
-    big = sized.where(F.col("m") > pair_limit).select("p", "a")
-
-    sig = big.groupBy("a").agg(F.array_sort(F.collect_set("p")).alias("sig"))
-    sig_counts = sig.groupBy("sig").agg(F.count(F.lit(1)).alias("c"))
-    sig_items = sig_counts.select("sig", "c", F.explode("sig").alias("b"))
-    reach = (sig_items.select(F.col("sig").alias("sig_a"), "b")
-             .join(sig_items.select(F.col("sig").alias("sig_x"), "c", "b"), "b")
-             .select("sig_a", "sig_x", "c").distinct()
-             .groupBy("sig_a").agg(F.sum("c").alias("reach")))
-    through_big = sig.join(reach, sig["sig"] == reach["sig_a"]).select(
-        "a", (F.col("reach") - 1).alias("n_big"), "sig")
-
-    pairs = (small.join(small.select("p", F.col("a").alias("x")), "p").where(F.col("a") != F.col("x"))
-             .select("a", "x").distinct())
-    sig_a = sig.select("a", F.col("sig").alias("sa"))
-    sig_x = sig.select(F.col("a").alias("x"), F.col("sig").alias("sx"))
-    only_small = (pairs.join(sig_a, "a", "left").join(sig_x, "x", "left")
-                  .where(~F.coalesce(F.arrays_overlap("sa", "sx"), F.lit(False)))
-                  .groupBy("a").agg(F.count(F.lit(1)).alias("n_small")))
+    sets = members.groupBy("a").agg(F.array_sort(F.collect_set("p")).alias("projects"))
+    groups = sets.groupBy("projects").agg(F.min("a").alias("g"), F.count(F.lit(1)).alias("c"))
+    items = groups.select("g", "c", F.explode("projects").alias("p"))
+    partners = (items.select("g", "p").join(items.select(F.col("g").alias("x"), "c", "p"), "p")
+                .select("g", "x", "c").distinct().groupBy("g").agg((F.sum("c") - 1).alias("n_partners")))
+    reached = sets.join(groups.join(partners, "g").select("projects", "n_partners"), "projects").select("a", "n_partners")
 
     located = ided.where(F.col("country").isNotNull()).select(
         F.col("projectID").alias("p"), F.col("country").alias("c"), F.col("organisationID").alias("o")).distinct()
@@ -143,11 +124,10 @@ def org_partner_counts(orgs: DataFrame, pair_limit: int = 1000) -> DataFrame:
                  .select("a", "c").distinct().groupBy("a").agg(F.count(F.lit(1)).alias("n_countries")))
 
     projects_per = members.groupBy("a").agg(F.count(F.lit(1)).alias("n_projects"))
-    out = (projects_per.join(through_big.select("a", "n_big"), "a", "left")
-           .join(only_small, "a", "left").join(countries, "a", "left"))
+    out = projects_per.join(reached, "a", "left").join(countries, "a", "left")
     return out.select(
         F.col("a").alias("organisationID"),
-        (F.coalesce("n_big", F.lit(0)) + F.coalesce("n_small", F.lit(0))).cast("bigint").alias("n_partners"),
+        F.coalesce("n_partners", F.lit(0)).cast("bigint").alias("n_partners"),
         F.col("n_projects").cast("bigint").alias("n_projects"),
         F.coalesce("n_countries", F.lit(0)).cast("bigint").alias("n_countries"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.plans import calendars as K
-from grantflow.plans.calls import CALLS_COLUMNS, calls_with_order, topic_quarantine
+from grantflow.plans.calls import CALLS_COLUMNS, calls_with_order, topic_quarantine, with_topic_links
 from grantflow.plans.loads import build_reports, horizon_data_date, stale_datasets
 from grantflow.plans.participation import participation_rows
 from grantflow.plans.quality import money_parse_failures
@@ -33,7 +33,7 @@ from grantflow.sources.extracts import combine_programmes, curated_projects
 from grantflow.sources.feed import parse_pages, topics_of
 from grantflow.sources.ledger import read_ledger, record_loads
 from grantflow.sources.snapshots import read_snapshots, seed_snapshots, write_snapshot
-from grantflow.sources.store import path_exists
+from grantflow.sources.store import path_exists, replace_partition
 from grantflow.sources.tables import Landing
 
 UPDATE_COLUMNS = ["snapshot_date", "is_new"] + CALLS_COLUMNS
@@ -44,20 +44,22 @@ def _date(d: dt.date | str) -> dt.date:
 
 
 def calls_update(spark: SparkSession, pages: DataFrame, snapshot_store: str, out_dir: str,
-                 run_date: dt.date | str, new_only: bool = False, calendars: bool = True) -> DataFrame:
+                 run_date: dt.date | str, new_only: bool = False, calendars: bool = True,
+                 baseline_date: dt.date | str | None = None, links: bool = False) -> DataFrame:
     """Run the calls job; return today's calls rows with ``is_new`` (empty when skipped).
 
-    The baseline is the most recent stored snapshot other than the run date's
+    The baseline is the snapshot of ``baseline_date``, if named (without such
+    a snapshot there is none), else the most recent stored one other than the run date's
     own, so a same-day rerun compares with the same baseline and returns the
     same rows. New topics are counted before anything is written; with
-    ``new_only`` and nothing new (or no baseline) nothing is written.
+    ``new_only`` and nothing new (or no baseline) nothing is written. ``links``
+    also stores the calls table with spreadsheet links as topic IDs.
     """
     run_date = _date(run_date)
     # Pages are parsed once into the shared checkpoint folder; the quarantine, the calls
     # table and the calendars all read that copy.
     checkpoint_root(spark)
-    parsed = parse_pages(pages).select("page_id", "feed_file", "parsable", "doc.fundingData").withColumn(
-        "doc", F.struct("fundingData")).drop("fundingData").checkpoint()
+    parsed = parse_pages(pages).checkpoint()
     topics = topics_of(parsed)
     quarantine = topic_quarantine(pages, topics, parsed)
     calls = calls_with_order(topics)
@@ -66,7 +68,9 @@ def calls_update(spark: SparkSession, pages: DataFrame, snapshot_store: str, out
     baseline = None
     if has_store:
         snaps = read_snapshots(spark, snapshot_store)
-        baseline = (snaps.where(F.col("snapshot_date") != F.lit(run_date))
+        usable = (F.col("snapshot_date") != F.lit(run_date) if baseline_date is None
+                  else F.col("snapshot_date") == F.lit(_date(baseline_date)))
+        baseline = (snaps.where(usable)
                     .agg(F.max("snapshot_date").alias("d")).collect()[0]["d"])
     if baseline is not None:
         base_ids = snaps.where(F.col("snapshot_date") == F.lit(baseline)).select(F.col("ccm2Id").alias("_b"))
@@ -93,8 +97,11 @@ def calls_update(spark: SparkSession, pages: DataFrame, snapshot_store: str, out
                   "calendar_month_bands": K.calendar_month_bands(extent),
                   "calendar_year_boundaries": K.calendar_year_boundaries(extent)}
         for name, df in tables.items():
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("calendarYear").parquet(f"{out_dir}/calendars/{name}"))
+            # The calendars always cover the years of this run, so each table is replaced as a whole.
+            df.write.mode("overwrite").parquet(f"{out_dir}/calendars/{name}")
+    if links:
+        with_topic_links(staged.select(*CALLS_COLUMNS)).write.mode("overwrite").parquet(
+            f"{out_dir}/linked_calls/run_date={run_date.isoformat()}")
     write_snapshot(staged.select(*CALLS_COLUMNS), snapshot_store, run_date)
     return staged.select(*UPDATE_COLUMNS)
 
@@ -138,12 +145,17 @@ def participation_update(spark: SparkSession, feeds: DataFrame, ledger_path: str
         return result
 
     if reloaded:
-        members = A.unpack_archives(archives.where(A.archive_programme("path").isin(reloaded)))
-        members.where(F.col("error").isNotNull()).select("path", "error").write.mode("overwrite").parquet(
+        # Unpacked once; the listing and both decoders read the stored members.
+        checkpoint_root(spark)
+        members = A.unpack_archives(archives.where(A.archive_programme("path").isin(reloaded))).checkpoint()
+        A.unreadable_workbooks(members).write.mode("overwrite").parquet(
             f"{store}/unreadable_archives/run_date={run_date.isoformat()}")
-        (A.load_archive_orgs(A.read_org_workbooks(members)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("frameworkProgramme")
-         .parquet(f"{store}/archive_organisations"))
+        decoded = {"archive_organisations": A.load_archive_orgs(A.read_org_workbooks(members)),
+                   "archive_projects": A.load_archive_projects(A.read_project_workbooks(members))}
+        for name, table in decoded.items():
+            for programme in reloaded:
+                replace_partition(table.where(F.col("frameworkProgramme") == programme), f"{store}/{name}",
+                                  "frameworkProgramme", programme)
     first_build = not path_exists(spark, f"{store}/curated/organisations")
     orgs, projs = curated_tables(spark, combine_programmes(participations), curated_projects(projects),
                                  f"{store}/curated", reloaded=reloaded)

@@ -28,6 +28,7 @@ _DEFAULTS = {
     # Rows sent to the archive and workbook decoders carry whole files, so Arrow
     # batches into Python are bounded by bytes as well as by rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -55,6 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="grantflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     current = spark.sparkContext.getCheckpointDir()

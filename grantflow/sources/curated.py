@@ -2,8 +2,8 @@
 
 The curated organisation and project tables are written once and reused by
 later runs until a programme's extract changes; then only that programme's
-partitions are replaced (dynamic partition overwrite), the others are left as
-they are.
+partitions are replaced, also by none if it has no rows left, and the others
+are left as they are.
 """
 
 from __future__ import annotations
@@ -14,19 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.sources.extracts import money_sum
-from grantflow.sources.store import path_exists
+from grantflow.sources.store import path_exists, replace_partition
 
 
 def _write(df: DataFrame, path: str, programmes: Sequence[str] | None, cluster: Sequence[str] = ()) -> None:
     if programmes is not None:
-        df = df.where(F.col("frameworkProgramme").isin(list(programmes)))
+        for programme in programmes:
+            own = df.where(F.col("frameworkProgramme") == programme)
+            if cluster:
+                own = own.repartitionByRange(*cluster).sortWithinPartitions(*cluster)
+            replace_partition(own, path, "frameworkProgramme", programme)
+        return
     if cluster:
         # Files and row groups hold narrow ranges of the cluster columns, so Parquet statistics
         # let selective filters (a country selection) skip most of the data. The trailing key
         # columns split a dominant value (a large country) over several writer tasks.
         keys = ["frameworkProgramme", *cluster]
         df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if programmes is not None else "static")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("frameworkProgramme").parquet(path))
 
 
@@ -51,7 +56,8 @@ def curated_tables(spark: SparkSession, orgs: DataFrame, projects: DataFrame, st
     elif reloaded:
         _write(orgs, org_path, reloaded, _ORG_CLUSTER)
         _write(projects, project_path, reloaded, _PROJECT_CLUSTER)
-    return spark.read.parquet(org_path), spark.read.parquet(project_path)
+    # The declared schemas also read tables without any rows.
+    return spark.read.schema(orgs.schema).parquet(org_path), spark.read.schema(projects.schema).parquet(project_path)
 
 
 def curated_totals(orgs: DataFrame, projects: DataFrame) -> DataFrame:

@@ -33,10 +33,13 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("sumbissionProcedure", _ABBREV),
 ])
 
+# A body is parsed inside an envelope: only a single, complete document lets the parser reach ``end``
+# with one element in ``pages``. Parsed on its own, text after the document would go unnoticed.
 PAGE_SCHEMA = T.StructType([
-    T.StructField("fundingData", T.StructType([
-        T.StructField("GrantTenderObj", T.ArrayType(TOPIC_SCHEMA))])),
-    T.StructField("_corrupt_record", T.StringType()),
+    T.StructField("pages", T.ArrayType(T.StructType([
+        T.StructField("fundingData", T.StructType([
+            T.StructField("GrantTenderObj", T.ArrayType(TOPIC_SCHEMA))]))]))),
+    T.StructField("end", T.BooleanType()),
 ])
 
 PAGES_TABLE_SCHEMA = T.StructType([
@@ -52,12 +55,19 @@ TOPIC_COLUMNS = ["page_id", "pos", "ccm2Id", "identifier", "title", "callIdentif
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with the parsed document ``doc`` and ``parsable`` (valid JSON)."""
-    doc = F.from_json("body", PAGE_SCHEMA, {"mode": "PERMISSIVE",
-                                            "columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = pages.select("page_id", "feed_file", doc.alias("doc"))
-    broken = F.col("doc._corrupt_record").isNotNull() & F.col("doc.fundingData").isNull()
-    return parsed.withColumn("parsable", ~broken)
+    """Pages with the parsed document ``doc`` and ``parsable`` (the body is one valid JSON document).
+
+    Empty bodies, truncated documents, several documents and text around a
+    document are not valid; ``null``, arrays and plain values are, but hold no topics.
+    """
+    envelope = F.from_json(F.concat(F.lit('{"pages":['), "body", F.lit('],"end":true}')), PAGE_SCHEMA)
+    parsed = pages.select("page_id", "feed_file", envelope.alias("_json"),
+                          F.when(~F.col("body").rlike(r"\A\s*\{"), F.try_parse_json(
+                              F.concat(F.lit("[["), "body", F.lit("]]")))).isNotNull().alias("_no_object"))
+    ended = F.coalesce(F.col("_json.end"), F.lit(False))
+    single = ended & (F.coalesce(F.size("_json.pages"), F.lit(-1)) == 1)
+    return parsed.select("page_id", "feed_file", F.when(single, F.get("_json.pages", F.lit(0))).alias("doc"),
+                         (single | (ended & F.col("_json.pages").isNull() & F.col("_no_object"))).alias("parsable"))
 
 
 def unparsable_pages(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Saved calls snapshots, one partition per run date.
 
-A run writes the whole calls table under its run date. Writing uses dynamic
-partition overwrite, so a same-day rerun replaces only that day's partition
-and earlier snapshots are never rewritten.
+A run writes the whole calls table under its run date. A same-day rerun
+replaces that day's partition, also with no rows, and earlier snapshots are
+never rewritten.
 """
 
 from __future__ import annotations
@@ -12,6 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantflow.sources.store import replace_partition
+
+#: Columns of stored snapshots; imported ones may lack some, which are then NULL.
+SNAPSHOT_SCHEMA = ("ccm2Id long, callYear int, clusterCode string, clusterName string, destination string, "
+                   "destCode string, pubDate date, openDate date, closeDate date, s2Date date, status string, "
+                   "process string, actionType string, callId string, callTitle string, topicId string, "
+                   "topicTitle string, snapshot_date date")
+
 
 def stamp_snapshot(calls: DataFrame, run_date: dt.date | str) -> DataFrame:
     """The calls rows with ``snapshot_date`` = run date as the first column."""
@@ -20,14 +28,12 @@ def stamp_snapshot(calls: DataFrame, run_date: dt.date | str) -> DataFrame:
 
 def write_snapshot(calls: DataFrame, path: str, run_date: dt.date | str) -> None:
     """Store the calls table as the ``run_date`` partition of the snapshot table."""
-    (stamp_snapshot(calls, run_date).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path))
+    replace_partition(calls, path, "snapshot_date", run_date)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """All stored snapshots (``snapshot_date`` read back as a date)."""
-    return (spark.read.option("basePath", path).parquet(path)
-            .withColumn("snapshot_date", F.col("snapshot_date").cast("date")))
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
 def seed_snapshots(snapshots: DataFrame, path: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -19,3 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Store ``df`` as the only content of one partition of the table at ``path``.
+
+    Also right for an empty ``df``: a dynamic partition overwrite would leave
+    the old rows of a partition for which there are no new ones.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")

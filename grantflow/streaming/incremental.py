@@ -30,7 +30,11 @@ from grantflow.session import checkpoint_root, table_path, work_dir
 from grantflow.sources.feed import PAGES_TABLE_SCHEMA, read_call_feed
 from grantflow.sources.ledger import LEDGER_SCHEMA
 from grantflow.sources.rss import with_feed_publication
-from grantflow.sources.store import is_file, path_exists
+from grantflow.sources.snapshots import SNAPSHOT_SCHEMA
+from grantflow.sources.store import is_file, path_exists, replace_partition
+
+# The incremental calls table: the calls columns, source position and batch.
+_CALLS_SINK = SNAPSHOT_SCHEMA.replace("snapshot_date date", "page_id long, pos int, batch_id long")
 
 FEEDS_SCHEMA = T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("dataset", T.StringType()),
@@ -82,11 +86,10 @@ def calls_feed_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
         session = batch.sparkSession
         firsts = calls_with_order(read_call_feed(batch))
         if path_exists(session, sink):
-            earlier = (session.read.parquet(sink).where(F.col("batch_id") < batch_id)
+            earlier = (session.read.schema(_CALLS_SINK).parquet(sink).where(F.col("batch_id") < batch_id)
                        .select(F.col("ccm2Id").alias("_seen")))
             firsts = firsts.join(earlier, firsts["ccm2Id"].eqNullSafe(F.col("_seen")), "left_anti")
-        (firsts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink))
+        replace_partition(firsts, sink, "batch_id", batch_id)
 
     return _run(_stream(spark, source, PAGES_TABLE_SCHEMA, max_files), merge, checkpoint,
                 available_now=available_now)
@@ -94,7 +97,7 @@ def calls_feed_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
 
 def read_calls_stream(spark: SparkSession, sink: str) -> DataFrame:
     """The incremental calls table maintained by ``calls_feed_stream``."""
-    return spark.read.parquet(sink).select(*CALLS_COLUMNS)
+    return spark.read.schema(_CALLS_SINK).parquet(sink).select(*CALLS_COLUMNS)
 
 
 def _replace_with(transform: Callable[[DataFrame], DataFrame], sink: str):

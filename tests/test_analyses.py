@@ -104,8 +104,7 @@ def _partners_brute(rows):
     return out
 
 
-@pytest.mark.parametrize("limit", [1, 2, 3, 1000])
-def test_partner_counts_match_brute_force(spark, limit):
+def test_partner_counts_match_brute_force(spark):
     import random
     rng = random.Random(11)
     rows = [(rng.randint(1, 12), rng.choice([None] + list(range(1, 30))), rng.choice([None, "NZ", "DE", "FR", "nz"]))
@@ -115,7 +114,7 @@ def test_partner_counts_match_brute_force(spark, limit):
                                "projectID long, organisationID long, country string, frameworkProgramme string, "
                                "src_row long, ecContribution string")
     got = {r["organisationID"]: (r["n_partners"], r["n_projects"], r["n_countries"])
-           for r in I.org_partner_counts(df, pair_limit=limit).collect()}
+           for r in I.org_partner_counts(df).collect()}
     assert got == _partners_brute(rows)
 
 
@@ -123,7 +122,7 @@ def test_partner_counts_on_landed_rows(spark):
     orgs = combine_programmes(Landing(spark, data_dir("odd")).participations)
     rows = [(r[0], r[1], r[2]) for r in orgs.select("projectID", "organisationID", "country").collect()]
     got = {r["organisationID"]: (r["n_partners"], r["n_projects"], r["n_countries"])
-           for r in I.org_partner_counts(orgs, pair_limit=4).collect()}
+           for r in I.org_partner_counts(orgs).collect()}
     assert got == _partners_brute(rows)
 
 
