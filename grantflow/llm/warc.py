@@ -65,10 +65,8 @@ def write_archive(pages: DataFrame, path: str, min_payload: int = 0) -> None:
      .withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
      .withColumn("header", record_header(F.col("page_id"), F.col("url"), F.col("payload_digest"), F.col("payload_bytes"), F.col("refers_to")))
      .select("page_id", "record_type", "refers_to", "payload_digest", "header").write.parquet(f"{path}/records"))
-    owners = chosen.select(F.col("payload_digest").alias("_digest"), "response_id")
-    kept = rows.join(owners, (F.col("payload_digest") == F.col("_digest")) & F.col("page_id").eqNullSafe(F.col("response_id")),
-                     "left_semi")
-    kept.select("payload_digest", "payload").dropDuplicates(["payload_digest"]).write.parquet(f"{path}/payloads")
+    # Equal digests mean equal payloads, so any copy will do, and copies are dropped before the shuffle.
+    rows.select("payload_digest", "payload").dropDuplicates(["payload_digest"]).write.parquet(f"{path}/payloads")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
