@@ -26,6 +26,7 @@ from grantflow.session import ship_package, work_dir
 from grantflow.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+ROWS_AT_ONCE = 500
 PLAN_SCHEMA = "length long, first_rank long, last_rank long, first_sequence long, first_offset long, per_sequence long"
 
 
@@ -145,7 +146,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
-        for batch in batches:
+        for batch in (b.slice(a, ROWS_AT_ONCE) for b in batches for a in range(0, b.num_rows, ROWS_AT_ONCE)):
             ids, ends = encode(batch.column("text"))
             data, starts = ids.tobytes(), ends[:-1]
             lengths = np.diff(ends) + 1
