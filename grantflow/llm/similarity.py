@@ -14,7 +14,8 @@ are one node. Each indexed segment first pairs its nodes with one of them; the
 verified links join nodes into components, and only nodes of a segment that are
 still in different components are paired among each other. A bit sketch of the
 sets, whose differing bits never exceed the differing n-grams, rejects most of
-those pairs inside the join. No link between components is lost.
+those pairs inside the join, and a wider one, in proportion to the set, most of
+the rest before any text is fetched. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -107,6 +108,24 @@ def _set_hash(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(_sums(mix(grams), row_of(offsets), len(sizes)) + sizes.astype(np.uint64)), 0).astype(np.uint64)
 
 
+def wide_sketches(grams: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Parity bits of each set, two to four per n-gram; the lowest bits of an n-gram name its place."""
+    sizes = np.diff(offsets)
+    width = 1 << np.maximum(3, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    ends = np.cumsum(width)
+    row = row_of(offsets)
+    place = (ends - width)[row] + (grams & (width[row] - 1).astype(np.uint64)).astype(np.int64)
+    data = np.packbits(np.bincount(place, minlength=int(ends[-1]) if len(ends) else 0).astype(np.uint8) & 1,
+                       bitorder="little").tobytes()
+    return [data[(e - w) // 8:e // 8] for e, w in zip(ends.tolist(), width.tolist())]
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """Differing bits of two wide sketches, the wider one folded to the width of the other; at most the differing n-grams."""
+    short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -143,11 +162,12 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
             bits = np.packbits(odd, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(offsets)), _signed(_set_hash(grams, offsets)),
+                 pa.array(wide_sketches(grams, offsets), pa.binary()),
                  *[pa.array(np.ascontiguousarray(bits[:, i])) for i in range(SKETCH_WORDS)]],
-                ["doc_id", "n_shingles", "node", *[f"bits{i}" for i in range(SKETCH_WORDS)]])
+                ["doc_id", "n_shingles", "node", "sketch", *[f"bits{i}" for i in range(SKETCH_WORDS)]])
 
     bits = [f"bits{i}" for i in range(SKETCH_WORDS)]
-    (texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, " + ", ".join(f"{b} long" for b in bits))
+    (texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, sketch binary, " + ", ".join(f"{b} long" for b in bits))
      .write.parquet(f"{path}/documents"))
     described = spark.read.parquet(f"{path}/documents")
     nodes = (described.where(F.col("n_shingles") > 0).groupBy("node")
@@ -175,9 +195,22 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
             keep = pa.array(100 * both >= percent * union)
             yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
 
+    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs whose wide sketches allow the similarity."""
+        for batch in batches:
+            n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            away = np.array([sketch_distance(x, y) for x, y in zip(batch.column("sketch_a").to_pylist(),
+                                                                   batch.column("sketch_b").to_pylist())], np.int64)
+            keep = pa.array((100 + percent) * away <= (100 - percent) * n)
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+
+    sketches = (described.where(F.col("n_shingles") > 0).select("node", F.col("n_shingles").alias("n"), "sketch")
+                .dropDuplicates(["node"]))
+
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs of nodes that are similar, written once."""
-        pairs.write.parquet(f"{path}/{name}-pairs")
+        (pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+         .mapInArrow(near, "a long, b long").write.parquet(f"{path}/{name}-pairs"))
         pairs = spark.read.parquet(f"{path}/{name}-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
         needed = texts.join(wanted, "doc_id").select("node", "text").dropDuplicates(["node"])

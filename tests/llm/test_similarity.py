@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from grantflow.llm.similarity import first_of_similar, signatures, similar_documents
+from grantflow.llm.similarity import first_of_similar, signatures, similar_documents, sketch_distance, wide_sketches
 
 
 def shingles(text, n):
@@ -46,6 +46,15 @@ def test_similar_sets_share_a_signature(percent):
             assert set(signature[row == 0]) & set(signature[row == 1])
 
 
+def test_sketches_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for n, m, both in [(1, 1, 0), (3, 9, 2), (100, 100, 95), (100, 130, 60), (1000, 700, 650), (50, 50, 50)]:
+        pool = rng.integers(0, 1 << 62, n + m).astype(np.uint64)
+        a, b = pool[:n], pool[n - both:n - both + m]
+        sketches = wide_sketches(np.concatenate([a, b]), np.array([0, n, n + m]))
+        assert len(set(a) ^ set(b)) / 3 <= sketch_distance(*sketches) <= len(set(a) ^ set(b))
+
+
 def edited(text, share, rng):
     return " ".join(f"x{rng.randrange(10**6)}" if rng.random() < share else w for w in text.split(" "))
 
