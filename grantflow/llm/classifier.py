@@ -26,9 +26,17 @@ from grantflow.sources.tables import read_table
 RATED_ROWS = 12_000
 FEATURES = 2_000
 MIN_DOCS = 4
+ROWS_AT_ONCE = 300
 _PREFIXES = (4, 5, 6)
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut to so few texts that their features take little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every feature occurrence in a column of texts."""
     hashes, offsets, *starts = word_hashes(*text_bytes(column), WITH_PUNCTUATION, _PREFIXES)
@@ -112,7 +120,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, rated_rows: int = RATED_ROW
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents per feature and grade in each batch."""
-        for batch in batches:
+        for batch in _parts(batches):
             row, feature = text_features(batch.column("text"))
             grade = batch.column("grade").to_numpy()[row]
             order = np.lexsort((row, feature))
@@ -138,7 +146,7 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, rated_rows: int = RATED_ROW
     blank = OrdinalModel(names, np.zeros(len(names)), np.zeros(top))
 
     def present(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             row, at = blank.present(batch.column("text"))
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
@@ -166,7 +174,7 @@ def score_quality(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     text = "text"
 
     def score(texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(a, 1000) for b in texts for a in range(0, b.num_rows, 1000)):
+        for batch in _parts(texts):
             reach = shared.value.reach(batch.column(text))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(reach.sum(axis=1)), pa.array(reach[:, -1]), pa.array(reach[:, -1] >= 0.5)],
