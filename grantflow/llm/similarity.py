@@ -7,7 +7,8 @@ principle some segments are equal, and those are indexed by hash. Short sets
 have few n-grams per segment; they get half as many segments, indexed with all
 their one-deletion neighbours. In the other bands the number of segments leaves
 slack, and each set spends it on not indexing its smallest segments, which
-would match by chance. Every candidate pair is verified on the whole texts.
+would match by chance. A set below the top of its band can differ in fewer
+n-grams and so leaves out more. Every candidate pair is verified on the whole texts.
 
 Groups of copies do not turn into all their pairs. Documents with equal sets
 are one node. Each indexed segment first pairs its nodes with one of them; the
@@ -82,16 +83,18 @@ def signatures(grams: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np
         element = np.repeat(offsets[rows] - (np.cumsum(count) - count), count) + np.arange(count.sum())
         value, owner = spread[element], np.repeat(np.arange(len(rows)), count)
         neighbours = 0 < differences < 4
-        slack = 0 if differences < 4 else 1 + differences // 24
-        segments = differences // 2 + 1 if neighbours else differences + 1 + 2 * slack
+        spare = 0 if differences < 4 else 1 + differences // 12
+        segments = differences // 2 + 1 if neighbours else differences + 1 + 2 * spare
         segment = (mix(value + np.uint64(top)) % np.uint64(segments)).astype(np.int64)
         key = owner * segments + segment
         sums = _sums(value, key, len(rows) * segments)
         name = mix(np.arange(segments, dtype=np.uint64) + np.uint64(top << 32))
-        if slack:
+        if spare:
+            # What two sets leave out and the most they can differ in add up to less than all segments.
+            out_of = ((segments - 1) * (100 + percent) - 2 * (100 - percent) * count) // (2 * (100 + percent))
             filled = np.bincount(key, minlength=len(sums)).reshape(len(rows), segments)
-            kept = np.argsort(filled, axis=1, kind="stable")[:, slack:]
-            which = (np.arange(len(rows))[:, None] * segments + kept).ravel()
+            by_size = np.arange(len(rows))[:, None] * segments + np.argsort(filled, axis=1, kind="stable")
+            which = by_size[np.arange(segments) >= out_of[:, None]]
         else:
             which = np.arange(len(sums))
         rows_out.append(rows[which // segments])
