@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from grantflow.llm.words import text_bytes
 
 #: Remembered pieces per worker; past that, the memory starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
 _PUNCTUATION = ".,;:!?)]}\"*%$&#|"
 
