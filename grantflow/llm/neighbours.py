@@ -3,8 +3,11 @@
 Centroids are fitted on a bounded sample and split until their lists are of
 similar size. Every vector is filed under its nearest centroid, and boundary
 vectors also under centroids almost as near. The centroids lie in memory as a
-neighbour graph; a beam search over it finds the lists of a vector. A query
-reads the lists whose centroid distance is within a ratio of the nearest one.
+neighbour graph; a beam search over it finds the lists a vector is filed in.
+A query ranks all centroids and reads the nearest lists. Vectors without
+structure spread their neighbours over more lists the more there are, so the
+number of lists read grows with them; where vectors do cluster, a distance ratio
+ends the reading earlier.
 Spark joins queries and postings by list and keeps the best of each list before
 the last merge.
 
@@ -28,7 +31,10 @@ from grantflow.sources.tables import read_table
 SAMPLE_ROWS = 40_000
 LIST_ROWS = 200
 MAX_LISTS = 4096
+#: Of n lists, a query reads up to n to this power.
+PROBE_GROWTH = 0.7
 SHARE_ROWS = 20_000
+CELLS_AT_ONCE = 1 << 20
 
 
 def _distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -104,6 +110,42 @@ def fit_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> CentroidGrap
     return CentroidGraph.build(centroids)
 
 
+def lists_to_read(away: np.ndarray, probes: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Queries and the lists each reads, from their distances to all centroids: those up to ``ratio`` times the nearest."""
+    order = np.argsort(away, axis=1, kind="stable")
+    away = np.take_along_axis(away, order, 1)
+    most = max(probes, away.shape[1] ** PROBE_GROWTH)
+    row, column = np.nonzero((np.arange(away.shape[1]) < most) & (away <= ratio * away[:, :1] + 1e-12))
+    return row, order[row, column]
+
+
+def best_of(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: list[np.ndarray], k: int) -> pd.DataFrame:
+    """The ``k`` nearest ids among ``points`` for each query; a point can have several ids."""
+    out = []
+    copies = np.array([len(i) for i in ids])
+    begin, ids = np.cumsum(copies) - copies, np.concatenate(ids)
+    norms = (points * points).sum(1)
+    step = max(1, CELLS_AT_ONCE // len(points))
+    for at in range(0, len(queries), step):
+        some = queries[at:at + step]
+        size = (some * some).sum(1)[:, None] + norms
+        square = size - 2 * some @ points.T
+        # The product rounds; whatever may be among the best is measured again exactly.
+        slack = 1e-12 * size
+        limit = np.partition(square + slack, k, axis=1)[:, k:k + 1] if len(points) > k + 1 else np.inf
+        row, column = np.nonzero(square - slack <= limit)
+        away = np.sqrt(((points[column] - some[row]) ** 2).sum(axis=1))
+        owner = np.repeat(np.arange(len(row)), copies[column])
+        found = ids[begin[column[owner]] + np.arange(len(owner)) - np.searchsorted(owner, owner)]
+        other = found != query_ids[at + row[owner]]
+        owner, found = owner[other], found[other]
+        order = np.lexsort((found, away[owner], row[owner]))
+        owner, found = owner[order], found[order]
+        best = np.arange(len(owner)) - np.searchsorted(row[owner], row[owner]) < k
+        out.append(pd.DataFrame({"query_id": query_ids[at + row[owner[best]]], "vec_id": found[best], "score": away[owner[best]]}))
+    return pd.concat(out)
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, without vectors that are NULL, empty, all zero or not finite throughout."""
     def finite(x: Column) -> Column:
@@ -122,6 +164,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, copi
     ``score`` (the distance in double precision). Unusable vectors (see
     ``usable_vectors``) take no part; rows with equal ids count once. The
     centroids come from at most ``SAMPLE_ROWS`` vectors, every vector is filed.
+    A query reads up to ``probes`` lists, or more where there are many.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -140,39 +183,34 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, copi
     points = np.stack([np.array(r[0]) for r in sample.collect()])
     graph = spark.sparkContext.broadcast(fit_centroids(points, int(np.clip(total // LIST_ROWS, 1, MAX_LISTS))))
 
-    def lists_of(width: int, limit: float) -> callable:
-        def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in (b.iloc[a:a + 500] for b in batches for a in range(0, len(b), 500)):
-                lists, away = graph.value.search(np.stack(batch["embedding"]), width)
-                row, column = np.nonzero((lists >= 0) & (away <= limit * away[:, :1] + 1e-12))
-                yield batch.iloc[row].assign(list=lists[row, column])
-        return search
+    def file(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[a:a + 500] for b in batches for a in range(0, len(b), 500)):
+            lists, away = graph.value.search(np.stack(batch["embedding"]), copies)
+            row, column = np.nonzero((lists >= 0) & (away <= boundary * away[:, :1] + 1e-12))
+            yield batch.iloc[row].assign(list=lists[row, column])
 
-    (distinct.mapInPandas(lists_of(copies, boundary), "embedding array<double>, ids array<long>, list int")
+    (distinct.mapInPandas(file, "embedding array<double>, ids array<long>, list int")
      .write.parquet(f"{path}/lists"))
     postings = spark.read.parquet(f"{path}/lists")
     # A long list is dealt out over several shares, each of which every query of the list visits.
     shares = postings.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SHARE_ROWS).cast("int").alias("shares"))
     postings = postings.join(F.broadcast(shares), "list").withColumn("share", F.pmod(F.hash("embedding"), F.col("shares")))
+
+    def ask(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[a:a + 100] for b in batches for a in range(0, len(b), 100)):
+            row, lists = lists_to_read(_distances(np.stack(batch["embedding"]), graph.value.centroids), probes, ratio)
+            yield batch.iloc[row].assign(list=lists)
+
     asked = (usable_vectors(queries).dropDuplicates(["vec_id"])
-             .mapInPandas(lists_of(probes, ratio), "vec_id long, embedding array<double>, list int")
+             .mapInPandas(ask, "vec_id long, embedding array<double>, list int")
              .join(F.broadcast(shares), "list").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))))
 
-    def compare(ask: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
+    def compare(asking: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
         """The best of one share of a list for each of its queries."""
-        out = []
-        if len(ask) and len(filed):
-            points = np.stack(filed["embedding"])
-            copies_of = filed["ids"].map(len).to_numpy()
-            owner, ids = np.repeat(np.arange(len(filed)), copies_of), np.concatenate(filed["ids"].to_list())
-            for query, vector in zip(ask["vec_id"], ask["embedding"]):
-                away = np.sqrt(((points - vector) ** 2).sum(axis=1))[owner]
-                other = np.flatnonzero(ids != query)
-                if len(other) > k:
-                    other = other[away[other] <= np.partition(away[other], k - 1)[k - 1]]
-                best = other[np.lexsort((ids[other], away[other]))[:k]]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": away[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not len(asking) or not len(filed):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return best_of(np.stack(asking["embedding"]), asking["vec_id"].to_numpy(), np.stack(filed["embedding"]),
+                       filed["ids"].to_list(), k)
 
     found = (asked.groupBy("list", "share").cogroup(postings.select("list", "share", "embedding", "ids").groupBy("list", "share"))
              .applyInPandas(compare, "query_id long, vec_id long, score double"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from grantflow.llm import neighbours
 from grantflow.llm.neighbours import nearest_neighbours
 
 
@@ -39,3 +40,15 @@ def test_ties_copies_and_unusable_vectors(spark):
     few = nearest_neighbours(frame.where("vec_id in (1, 100)"), frame.where("vec_id = 1")).collect()
     assert [(r["rank"], r["vec_id"], r["score"]) for r in few] == [(1, 100, 0.5)]
     assert nearest_neighbours(frame.limit(0), frame).count() == 0
+
+
+def test_recall_over_many_lists_without_structure(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 10)
+    vectors = np.random.default_rng(5).normal(size=(8000, 32))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(frame, frame.where("vec_id % 100 = 0")).collect()}
+    hits = 0
+    for query in range(0, 8000, 100):
+        away = ((vectors - vectors[query]) ** 2).sum(axis=1)
+        hits += sum((query, int(i)) in found for i in np.argsort(away)[1:11])
+    assert hits / 800 >= 0.9
