@@ -7,7 +7,7 @@ neighbour graph; a beam search over it finds the lists a vector is filed in.
 A query ranks all centroids and reads the nearest lists. Vectors without
 structure spread their neighbours over more lists the more there are, so the
 number of lists read grows with them; where vectors do cluster, a distance ratio
-ends the reading earlier.
+ends the reading earlier, though never before ``k`` other vectors are in reach.
 Spark joins queries and postings by list and keeps the best of each list before
 the last merge.
 
@@ -110,12 +110,19 @@ def fit_centroids(sample: np.ndarray, lists: int, seed: int = 0) -> CentroidGrap
     return CentroidGraph.build(centroids)
 
 
-def lists_to_read(away: np.ndarray, probes: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-    """Queries and the lists each reads, from their distances to all centroids: those up to ``ratio`` times the nearest."""
+def lists_to_read(away: np.ndarray, held: np.ndarray, k: int, probes: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Queries and the lists each reads, from their distances to all centroids and the ids that each list alone holds.
+
+    The ``probes`` nearest lists are always read, more of them up to ``ratio``
+    times the nearest distance, and any further ones until ``k`` ids besides
+    the query's own are in reach.
+    """
     order = np.argsort(away, axis=1, kind="stable")
     away = np.take_along_axis(away, order, 1)
-    most = max(probes, away.shape[1] ** PROBE_GROWTH)
-    row, column = np.nonzero((np.arange(away.shape[1]) < most) & (away <= ratio * away[:, :1] + 1e-12))
+    before = np.cumsum(held[order], axis=1) - held[order]
+    place = np.arange(len(held))
+    most = len(held) ** PROBE_GROWTH
+    row, column = np.nonzero((place < probes) | ((place < most) & (away <= ratio * away[:, :1])) | (before <= k))
     return row, order[row, column]
 
 
@@ -164,7 +171,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, copi
     ``score`` (the distance in double precision). Unusable vectors (see
     ``usable_vectors``) take no part; rows with equal ids count once. The
     centroids come from at most ``SAMPLE_ROWS`` vectors, every vector is filed.
-    A query reads up to ``probes`` lists, or more where there are many.
+    ``probes`` is the least number of lists that a query reads.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -187,18 +194,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, copi
         for batch in (b.iloc[a:a + 500] for b in batches for a in range(0, len(b), 500)):
             lists, away = graph.value.search(np.stack(batch["embedding"]), copies)
             row, column = np.nonzero((lists >= 0) & (away <= boundary * away[:, :1] + 1e-12))
-            yield batch.iloc[row].assign(list=lists[row, column])
+            yield batch.iloc[row].assign(list=lists[row, column], nearest=column == 0)
 
-    (distinct.mapInPandas(file, "embedding array<double>, ids array<long>, list int")
+    (distinct.mapInPandas(file, "embedding array<double>, ids array<long>, list int, nearest boolean")
      .write.parquet(f"{path}/lists"))
     postings = spark.read.parquet(f"{path}/lists")
     # A long list is dealt out over several shares, each of which every query of the list visits.
     shares = postings.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SHARE_ROWS).cast("int").alias("shares"))
     postings = postings.join(F.broadcast(shares), "list").withColumn("share", F.pmod(F.hash("embedding"), F.col("shares")))
+    held = np.zeros(len(graph.value.centroids), np.int64)
+    for name, n in postings.where("nearest").groupBy("list").agg(F.sum(F.size("ids"))).collect():
+        held[name] = n
 
     def ask(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in (b.iloc[a:a + 100] for b in batches for a in range(0, len(b), 100)):
-            row, lists = lists_to_read(_distances(np.stack(batch["embedding"]), graph.value.centroids), probes, ratio)
+            row, lists = lists_to_read(_distances(np.stack(batch["embedding"]), graph.value.centroids), held, k, probes, ratio)
             yield batch.iloc[row].assign(list=lists)
 
     asked = (usable_vectors(queries).dropDuplicates(["vec_id"])

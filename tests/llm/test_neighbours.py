@@ -52,3 +52,12 @@ def test_recall_over_many_lists_without_structure(spark, monkeypatch):
         away = ((vectors - vectors[query]) ** 2).sum(axis=1)
         hits += sum((query, int(i)) in found for i in np.argsort(away)[1:11])
     assert hits / 800 >= 0.9
+
+
+def test_outlying_queries_find_k_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = {i: v for i, v in enumerate(rng.normal(size=(1000, 8)))} | {5000: np.full(8, 1e6)}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    rows = nearest_neighbours(frame, frame.where("vec_id = 5000"), probes=1).collect()
+    assert [r["vec_id"] for r in sorted(rows, key=lambda r: r["rank"])][:1] == [brute_force(vectors, 5000, 1)[0][0]]
+    assert len(rows) == 10
