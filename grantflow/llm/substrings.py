@@ -4,7 +4,9 @@ Every string of ``length`` (50) bytes that also starts in a document with a
 smaller id is removed. Sorting the suffixes at all byte positions would
 multiply the corpus, so strings are filed by an anchor: the byte run of
 ``GRAM`` bytes with the least hash in the string. Neighbouring strings mostly
-share their anchor and travel as one snippet. Splitters sampled from the corpus
+share their anchor and travel as one snippet. A snippet that equals one of a
+smaller document is repeated as a whole, so of frequent snippets only those of
+the least document are shuffled and compared. Splitters sampled from the corpus
 deal the snippets out by the leading bytes of the anchored suffix. Equal strings
 have equal anchors, so they always meet in one bucket and no comparison crosses
 a boundary. In a bucket, the strings are sorted eight bytes at a time, as in
@@ -32,6 +34,8 @@ BATCH_BYTES = 24 << 20
 SAMPLE_DOCS = 2000
 BUCKETS_PER_PARTITION = 4
 SNIPPETS_AT_ONCE = 40_000
+#: From so many snippets of one anchor in a batch on, copies are looked for before the shuffle.
+FREQUENT = 16
 
 
 def grams_at(data: np.ndarray) -> np.ndarray:
@@ -95,6 +99,32 @@ def tied(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return alive, np.cumsum(np.diff(group, prepend=group[:1]) != 0)
 
 
+def copied(order: np.ndarray, doc: np.ndarray, gram: np.ndarray, size: np.ndarray, text: np.ndarray, frequent: int) -> np.ndarray:
+    """Which snippets equal one of a smaller document, among anchors with at least ``frequent`` snippets; ``order`` sorts by anchor."""
+    first = np.flatnonzero(np.diff(gram[order], prepend=~gram[order[:1]]) != 0)
+    n = np.diff(np.append(first, len(order)))
+    some = order[np.repeat(n >= frequent, n)]
+    found = np.zeros(len(doc), bool)
+    if len(some):
+        ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
+        texts = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(text)])
+        same = texts.take(pa.array(some)).dictionary_encode().indices.to_numpy()
+        least = np.full(same.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, same, doc[some])
+        found[some] = doc[some] > least[same]
+    return found
+
+
+def whole_ranges(doc: np.ndarray, first: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """Document, first and last byte (exclusive) of snippets of which every string is repeated, neighbours as one."""
+    order = np.lexsort((first, doc))
+    doc, first, after = doc[order], first[order], (first + count)[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (first[1:] > after[:-1])
+    a = np.flatnonzero(new)
+    return np.stack([doc[a], first[a], (np.maximum.reduceat(after, a) if len(a) else after) + length - 1]).astype("<i8")
+
+
 def repeated_starts(doc: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.ndarray, text: np.ndarray,
                     ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Documents and places of strings that also start in a smaller document, among snippets with whole anchor groups."""
@@ -155,9 +185,15 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             size = count + length - 1
             begin = np.cumsum(size) - size
             order = np.argsort(gram, kind="stable")
+            whole = copied(order, doc, gram, size, text, FREQUENT)
+            order = order[~whole[order]]
             bucket = np.searchsorted(splitters, gram[order], "right")
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             names, parts = [], []
+            if whole.any():  # settled ranges pass by the comparison, in buckets below 0
+                ranges = whole_ranges(doc[whole], first[whole], count[whole], length)
+                names.append(-1 - int(ranges[0, 0] % buckets))
+                parts.append(pack.compress(ranges.tobytes()))
             for b in np.flatnonzero(np.diff(cuts)):
                 o = order[cuts[b]:cuts[b + 1]]
                 parts.append(pack.compress(b"".join([
@@ -184,6 +220,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         """Sort the strings of one bucket, some anchors at a time."""
         unpack = zstandard.ZstdDecompressor()
+        if table.column("bucket")[0].as_py() < 0:
+            settled = [np.frombuffer(unpack.decompress(b.as_buffer()), "<i8").reshape(3, -1) for b in table.column("snippets")]
+            return pa.table(dict(zip(("doc_id", "first", "last"), np.concatenate(settled, axis=1))))
         columns: list[list[np.ndarray]] = [[] for _ in range(6)]
         for blob in table.column("snippets"):
             data = unpack.decompress(blob.as_buffer())
@@ -197,6 +236,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         size = count + length - 1
         begin = np.cumsum(size) - size
         order = np.argsort(gram, kind="stable")
+        whole = copied(order, doc, gram, size, text, SNIPPETS_AT_ONCE)
+        settled = whole_ranges(doc[whole], first[whole], count[whole], length)
+        order = order[~whole[order]]
         groups = np.flatnonzero(np.diff(gram[order], prepend=~gram[order[:1]]) != 0)
         found, at = [], 0
         while at < len(order):
@@ -215,7 +257,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         new[1:] = (docs_found[1:] != docs_found[:-1]) | (starts[1:] > starts[:-1] + 1)
         a = np.flatnonzero(new)
         z = np.append(a[1:], len(order)) - 1
-        return pa.table({"doc_id": docs_found[a], "first": starts[a], "last": starts[z] + length if len(a) else starts[z[:0]]})
+        last = starts[z] + length if len(a) else starts[z[:0]]
+        return pa.table({name: np.concatenate(c) for name, *c in zip(("doc_id", "first", "last"), (docs_found[a], starts[a], last), settled)})
 
     return texts.mapInArrow(deal, "bucket int, snippets binary").groupBy("bucket").applyInArrow(
         compare, "doc_id long, first long, last long")

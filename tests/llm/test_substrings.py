@@ -58,3 +58,21 @@ def test_odd_rows(spark, prose):
     got = sorted((r["doc_id"] or 0, r["n_removed"]) for r in remove_repeated_strings(docs, keep_text=False).collect())
     assert got == [(0, 0), (2, 0), (2, 0), (3, len(text)), (4, 0)]
     assert remove_repeated_strings(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [16, 10**9])
+def test_copies_are_not_compared_one_by_one(spark, prose, frequent, monkeypatch):
+    compare = substrings.repeated_starts
+
+    def few_at_once(doc, *rest):
+        assert len(doc) <= 400
+        return compare(doc, *rest)
+
+    monkeypatch.setattr(substrings, "repeated_starts", few_at_once)
+    monkeypatch.setattr(substrings, "SNIPPETS_AT_ONCE", 100)
+    monkeypatch.setattr(substrings, "FREQUENT", frequent, raising=False)
+    passage = prose(40, 1)
+    docs = [(i, passage if i % 30 else f"{prose(5, i)} {passage} {prose(5, i + 1)}") for i in range(1500)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: (*tuple(r)[1:-1], bytes(r["kept"])) for r in remove_repeated_strings(frame).collect()}
+    assert got == brute_force(docs, 50)
