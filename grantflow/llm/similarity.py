@@ -156,6 +156,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     ship_package(spark)
     path = work_dir(spark, "similarity")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("doc_id").isNotNull())
+    # Rows can share an id, so a text is found again by its id and hash.
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
@@ -164,17 +166,19 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
             np.bitwise_xor.at(odd, (row_of(offsets), (grams % np.uint64(odd.shape[1])).astype(np.int64)), 1)
             bits = np.packbits(odd, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)), _signed(_set_hash(grams, offsets)),
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(np.diff(offsets)), _signed(_set_hash(grams, offsets)),
                  pa.array(wide_sketches(grams, offsets), pa.binary()),
                  *[pa.array(np.ascontiguousarray(bits[:, i])) for i in range(SKETCH_WORDS)]],
-                ["doc_id", "n_shingles", "node", "sketch", *[f"bits{i}" for i in range(SKETCH_WORDS)]])
+                ["doc_id", "text_hash", "n_shingles", "node", "sketch", *[f"bits{i}" for i in range(SKETCH_WORDS)]])
 
     bits = [f"bits{i}" for i in range(SKETCH_WORDS)]
-    (texts.mapInArrow(describe, "doc_id long, n_shingles long, node long, sketch binary, " + ", ".join(f"{b} long" for b in bits))
+    (texts.mapInArrow(describe, "doc_id long, text_hash long, n_shingles long, node long, sketch binary, "
+                      + ", ".join(f"{b} long" for b in bits))
      .write.parquet(f"{path}/documents"))
     described = spark.read.parquet(f"{path}/documents")
     nodes = (described.where(F.col("n_shingles") > 0).groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(b).alias(b) for b in bits]))
+             .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"), F.first("n_shingles").alias("n"),
+                  *[F.first(b).alias(b) for b in bits]))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
@@ -183,7 +187,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
             yield pa.RecordBatch.from_arrays([_signed(signature), _signed(_set_hash(grams, offsets)[row])], ["signature", "node"])
 
     same = Window.partitionBy("signature")
-    (texts.mapInArrow(index, "signature long, node long")
+    (texts.select("text").mapInArrow(index, "signature long, node long")
      .select("*", F.min("node").over(same).alias("least"), F.max("node").over(same).alias("greatest"))
      .where(F.col("least") != F.col("greatest")).drop("greatest").write.parquet(f"{path}/shared"))
     shared = spark.read.parquet(f"{path}/shared")
@@ -215,8 +219,9 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
         (pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
          .mapInArrow(near, "a long, b long").write.parquet(f"{path}/{name}-pairs"))
         pairs = spark.read.parquet(f"{path}/{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
-        needed = texts.join(wanted, "doc_id").select("node", "text").dropDuplicates(["node"])
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
+            nodes.select("node", "doc_id", "text_hash"), "node")
+        needed = texts.join(wanted, ["doc_id", "text_hash"]).select("node", "text").dropDuplicates(["node"])
         needed.write.parquet(f"{path}/{name}-texts")
         needed = spark.read.parquet(f"{path}/{name}-texts")
         (pairs.join(needed.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")

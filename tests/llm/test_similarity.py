@@ -80,3 +80,13 @@ def test_filter_and_odd_rows(spark, prose):
                                  "doc_id long, text string, least string")
     assert sorted(r["least"] for r in first_of_similar(docs).collect()) == ["b", "c", "d", "d", "e"]
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_every_text_of_a_repeated_id_is_linked(spark, prose):
+    docs = []
+    for i in range(0, 60, 2):
+        text = prose(60, i)
+        docs += [(i, prose(60, 1000 + i)), (i, text), (i + 1, text + " end")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["component_id"] for r in similar_documents(frame).collect()}
+    assert got == {i: i - i % 2 for i in range(60)}
