@@ -7,7 +7,7 @@ import bisect
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed import data_dir
 from grantflow.plans import insights as I
 from grantflow.plans.selectors import InvalidCountryError, resolve_country_selectors, selected_codes
 from grantflow.sources.extracts import combine_programmes

@@ -91,7 +91,7 @@ def test_unpack_and_decode(spark):
 
 
 def test_landed_archives_decode(spark):
-    from conftest import data_dir
+    from landed import data_dir
     from grantflow.plans import loads
     members = loads.unpack_archives_at(spark, data_dir("sf0.01"))
     errors = members.where("error IS NOT NULL").count()
@@ -102,7 +102,7 @@ def test_landed_archives_decode(spark):
 
 
 def test_landed_project_workbooks_type(spark):
-    from conftest import data_dir
+    from landed import data_dir
     from grantflow.plans import loads
     text = loads.read_project_workbooks_at(spark, data_dir("sf0.01"))
     typed = A.load_archive_projects(text)

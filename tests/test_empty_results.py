@@ -24,7 +24,7 @@ from grantflow.sources.snapshots import read_snapshots
 from grantflow.sources.tables import Landing
 from grantflow.streaming.incremental import calls_feed_stream, read_calls_stream
 
-from conftest import data_dir
+from landed import data_dir
 
 
 def feed(spark, *topics, page_id=1):

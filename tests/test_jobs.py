@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from conftest import data_dir
+from landed import data_dir
 from grantflow.plans.calls import SNAPSHOT_COLUMNS, calls_table, new_calls
 from grantflow.plans.jobs import UPDATE_COLUMNS, calls_update, participation_update
 from grantflow.plans.selectors import InvalidCountryError

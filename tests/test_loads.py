@@ -67,7 +67,7 @@ def test_stale_datasets(spark):
 
 
 def test_stale_datasets_on_landed_tables(spark):
-    from conftest import data_dir
+    from landed import data_dir
     from grantflow.plans.loads import stale_datasets_at
     rows = stale_datasets_at(spark, data_dir("sf0.01")).collect()
     assert sorted(r["dataset"] for r in rows) == ["FP7", "H2020", "HORIZON"]
@@ -90,7 +90,7 @@ def _brute_feed(xml: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_feed_published_at_matches_python_parser(spark, folder):
-    from conftest import data_dir
+    from landed import data_dir
     from grantflow.sources.tables import read_table
     feeds = read_table(spark, data_dir(folder), "dataset_feeds")
     got = {r["feed_id"]: (r["n_items"], r["published_at"], r["well_formed"])
@@ -105,7 +105,7 @@ def test_unpack_matches_zipfile(spark, folder):
     import posixpath
     import zipfile
 
-    from conftest import data_dir
+    from landed import data_dir
     from grantflow.sources.archives import unpack_archives
     from grantflow.sources.tables import read_table
     archives = read_table(spark, data_dir(folder), "extract_archives")

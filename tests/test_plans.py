@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from landed import data_dir
 from grantflow.plans import feeds, insights, loads, quality, reports
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "PythonUDF")

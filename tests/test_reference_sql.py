@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_rows, spark_rows
-from conftest import data_dir, duck_for
+from landed import data_dir, duck_for
 from grantflow.plans import calls_sql as CS
 from grantflow.plans import feeds as K
 from grantflow.plans import participation_sql as PS

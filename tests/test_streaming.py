@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from conftest import data_dir
+from landed import data_dir
 from grantflow.plans.calls import CALLS_COLUMNS, calls_table
 from grantflow.sources.feed import read_call_feed
 from grantflow.sources.ledger import latest_loads
