@@ -8,7 +8,7 @@ the table once per year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantflow.functions.dates import bar_duration, bar_midpoint, month_label
@@ -104,3 +104,30 @@ def deadlines_by_month(calls_ordered: DataFrame) -> DataFrame:
     return joined.groupBy("clusterName2", "month").agg(
         F.count(F.lit(1)).alias("n_calls"), F.count_if(F.col("s2Date").isNotNull()).alias("n_two_stage"),
         F.coalesce(F.sum("_topics"), F.lit(0)).cast("bigint").alias("n_topics"))
+
+
+LAYOUT_SCHEMA = ("calendarYear int, element string, position int, start_date date, end_date date, midpoint timestamp_ntz, "
+                 "marker_date date, label string, axis_label string, colour string")
+
+
+def calendar_layout(calendar: DataFrame) -> DataFrame:
+    """Everything a chart renderer draws for each year: call bars, month bands and New Year lines.
+
+    ``element`` is bar, band or boundary. A bar's ``position`` is its lane, a
+    band's its number and a boundary's its rank by date; what an element does
+    not have is NULL.
+    """
+    extent = calendar_extent(calendar)
+    bars = calendar_bars(calendar).select(
+        "calendarYear", F.lit("bar").alias("element"), F.col("lane").alias("position"), F.col("openDate").alias("start_date"),
+        F.col("closeDate").alias("end_date"), "midpoint", F.col("s2Date").alias("marker_date"), F.col("callId").alias("label"),
+        F.col("clusterCode").alias("axis_label"), "colour")
+    bands = calendar_month_bands(extent).select(
+        "calendarYear", F.lit("band").alias("element"), "position", F.col("band_start").alias("start_date"),
+        F.col("band_end").alias("end_date"), "label", F.when(F.col("shaded"), "whitesmoke").otherwise("white").alias("colour"))
+    # A calendar has one boundary a year, so the window is as small as its extent in years.
+    rank = F.row_number().over(Window.partitionBy("calendarYear").orderBy("boundary")) - 1
+    boundaries = calendar_year_boundaries(extent).select(
+        "calendarYear", F.lit("boundary").alias("element"), rank.cast("int").alias("position"),
+        F.col("boundary").alias("start_date"), F.col("boundary").alias("end_date"), F.lit("black").alias("colour"))
+    return bars.unionByName(bands, allowMissingColumns=True).unionByName(boundaries, allowMissingColumns=True)

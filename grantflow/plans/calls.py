@@ -66,11 +66,6 @@ def calls_table(topics: DataFrame, pattern: str = D.PILLAR_PATTERN) -> DataFrame
     return calls_with_order(topics, pattern).select(*CALLS_COLUMNS)
 
 
-def with_topic_links(calls: DataFrame) -> DataFrame:
-    """The calls table with ``topicId`` replaced by its spreadsheet link (last step)."""
-    return calls.withColumn("topicId", topic_link("topicId"))
-
-
 def topic_links(calls: DataFrame) -> DataFrame:
     """Hyperlink formula per topic of the calls table."""
     return calls.select("ccm2Id", "topicId", topic_link("topicId").alias("topicLink"))

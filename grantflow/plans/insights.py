@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.operators.graph import connected_components
@@ -98,40 +98,6 @@ def org_collaboration_components(orgs: DataFrame) -> DataFrame:
     return connected_components(orgs.select("organisationID", "projectID"), "organisationID", "projectID")
 
 
-def org_partner_counts(orgs: DataFrame) -> DataFrame:
-    """Per organisation: distinct partners, projects and partner countries.
-
-    Organisations with the same set of projects have the same partners, so they
-    are counted as one group. A large project mostly consists of organisations
-    without other projects, which are a single group; pairs are formed between
-    the groups of a project only. Partner countries come from a per-project
-    country table, bounded by the country dimension.
-    """
-    ided = orgs.where(F.col("organisationID").isNotNull())
-    members = ided.select(F.col("projectID").alias("p"), F.col("organisationID").alias("a")).distinct()
-    sets = members.groupBy("a").agg(F.array_sort(F.collect_set("p")).alias("projects"))
-    groups = sets.groupBy("projects").agg(F.min("a").alias("g"), F.count(F.lit(1)).alias("c"))
-    items = groups.select("g", "c", F.explode("projects").alias("p"))
-    partners = (items.select("g", "p").join(items.select(F.col("g").alias("x"), "c", "p"), "p")
-                .select("g", "x", "c").distinct().groupBy("g").agg((F.sum("c") - 1).alias("n_partners")))
-    reached = sets.join(groups.join(partners, "g").select("projects", "n_partners"), "projects").select("a", "n_partners")
-
-    located = ided.where(F.col("country").isNotNull()).select(
-        F.col("projectID").alias("p"), F.col("country").alias("c"), F.col("organisationID").alias("o")).distinct()
-    per_country = located.groupBy("p", "c").agg(F.count(F.lit(1)).alias("n_o"), F.min("o").alias("only"))
-    countries = (members.join(per_country, "p")
-                 .where((F.col("n_o") > 1) | (F.col("only") != F.col("a")))
-                 .select("a", "c").distinct().groupBy("a").agg(F.count(F.lit(1)).alias("n_countries")))
-
-    projects_per = members.groupBy("a").agg(F.count(F.lit(1)).alias("n_projects"))
-    out = projects_per.join(reached, "a", "left").join(countries, "a", "left")
-    return out.select(
-        F.col("a").alias("organisationID"),
-        F.coalesce("n_partners", F.lit(0)).cast("bigint").alias("n_partners"),
-        F.col("n_projects").cast("bigint").alias("n_projects"),
-        F.coalesce("n_countries", F.lit(0)).cast("bigint").alias("n_countries"))
-
-
 def first_project_rows(projects: DataFrame) -> DataFrame:
     """The first project row per projectID in source order."""
     return keep_first(projects, ["projectID"], ["prog_rank", "src_row"])
@@ -148,6 +114,36 @@ def programme_year_funding(orgs: DataFrame, projects: DataFrame) -> DataFrame:
         F.count_if(F.col("ecContribution") > 0).alias("funded_rows"))
 
 
+def funding_by_level(orgs: DataFrame, projects: DataFrame) -> DataFrame:
+    """Projects, organisations and funding by programme, country and start year, at every level of detail.
+
+    ``by_programme``, ``by_country`` and ``by_year`` tell which columns a row is
+    for; a NULL in one of those is a value of its own. Rows and money are added
+    up once at the finest level; projects and organisations are counted as
+    distinct at each level, after removing repeats inside the tasks.
+    """
+    levels = ["frameworkProgramme", "country", "start_year"]
+    flags = ["by_programme", "by_country", "by_year"]
+    starts = first_project_rows(projects).select(F.col("projectID").alias("_sp"), F.year("startDate").alias("start_year"))
+    rows = orgs.join(starts, orgs["projectID"] == starts["_sp"], "left")
+    finest = rows.groupBy(*levels).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("ecContribution") > 0).alias("f"),
+                                       F.sum("ecContribution").alias("s"))
+
+    def at_each_level(table: DataFrame, **measures: Column) -> DataFrame:
+        named = [m.alias(name) for name, m in measures.items()]
+        return table.cube(*levels).agg(*[(F.grouping(c) == 0).alias(flag) for c, flag in zip(levels, flags)], *named)
+
+    parts = [at_each_level(finest, n_rows=F.sum("n"), funded_rows=F.sum("f"), funding=F.sum("s")),
+             at_each_level(rows.select(*levels, "projectID"), n_projects=F.count_distinct("projectID")),
+             at_each_level(rows.select(*levels, "organisationID"), n_orgs=F.count_distinct("organisationID"))]
+    counts = ["n_rows", "n_projects", "n_orgs", "funded_rows"]
+    return (parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+            .groupBy(*flags, *levels).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],
+                                          money_sum("funding").alias("funding"))
+            # A cube over no rows still has a grand total, of nothing.
+            .where(F.col("n_rows") > 0))
+
+
 def selected_country_trend(rows: DataFrame, projects: DataFrame) -> DataFrame:
     """Per selected country, programme and project start year: projects, rows and funding.
 
@@ -237,11 +233,6 @@ def country_collaboration_pairs_at(spark, data_dir):
     return country_collaboration_pairs(_orgs(spark, data_dir))
 
 
-def org_partner_counts_at(spark, data_dir):
-    """Distinct partners, projects and partner countries per organisation."""
-    return org_partner_counts(_orgs(spark, data_dir))
-
-
 def org_collaboration_components_at(spark, data_dir):
     """Connected groups of collaborating organisations."""
     return org_collaboration_components(_orgs(spark, data_dir))
@@ -253,6 +244,12 @@ def programme_year_funding_at(spark, data_dir):
     return programme_year_funding(combine_programmes(t.participations), curated_projects(t.projects))
 
 
+def funding_by_level_at(spark, data_dir):
+    """Projects, organisations and funding at every level of programme, country and start year."""
+    t = Landing(spark, data_dir)
+    return funding_by_level(combine_programmes(t.participations), curated_projects(t.projects))
+
+
 def calls_with_funded_projects_at(spark, data_dir):
     """Calls linked to the projects funded under them."""
     return calls_with_funded_projects(ordered_calls_at(spark, data_dir),

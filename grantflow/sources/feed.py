@@ -42,6 +42,9 @@ PAGE_SCHEMA = T.StructType([
     T.StructField("end", T.BooleanType()),
 ])
 
+# Spark also reads single quotes and numbers like NaN unless told otherwise; neither is JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 PAGES_TABLE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
@@ -60,7 +63,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Empty bodies, truncated documents, several documents and text around a
     document are not valid; ``null``, arrays and plain values are, but hold no topics.
     """
-    envelope = F.from_json(F.concat(F.lit('{"pages":['), "body", F.lit('],"end":true}')), PAGE_SCHEMA)
+    envelope = F.from_json(F.concat(F.lit('{"pages":['), "body", F.lit('],"end":true}')), PAGE_SCHEMA, _STRICT)
     parsed = pages.select("page_id", "feed_file", envelope.alias("_json"),
                           F.when(~F.col("body").rlike(r"\A\s*\{"), F.try_parse_json(
                               F.concat(F.lit("[["), "body", F.lit("]]")))).isNotNull().alias("_no_object"))

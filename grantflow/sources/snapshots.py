@@ -18,7 +18,7 @@ from grantflow.sources.store import replace_partition
 SNAPSHOT_SCHEMA = ("ccm2Id long, callYear int, clusterCode string, clusterName string, destination string, "
                    "destCode string, pubDate date, openDate date, closeDate date, s2Date date, status string, "
                    "process string, actionType string, callId string, callTitle string, topicId string, "
-                   "topicTitle string, snapshot_date date")
+                   "topicTitle string, topicLink string, snapshot_date date")
 
 
 def stamp_snapshot(calls: DataFrame, run_date: dt.date | str) -> DataFrame:

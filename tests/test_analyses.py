@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landed import data_dir
 from grantflow.plans import insights as I
+from grantflow.plans import network as N
 from grantflow.plans.selectors import InvalidCountryError, resolve_country_selectors, selected_codes
 from grantflow.sources.extracts import combine_programmes
 from grantflow.sources.tables import Landing
@@ -114,7 +115,7 @@ def test_partner_counts_match_brute_force(spark):
                                "projectID long, organisationID long, country string, frameworkProgramme string, "
                                "src_row long, ecContribution string")
     got = {r["organisationID"]: (r["n_partners"], r["n_projects"], r["n_countries"])
-           for r in I.org_partner_counts(df).collect()}
+           for r in N.partner_counts(df).collect()}
     assert got == _partners_brute(rows)
 
 
@@ -122,7 +123,7 @@ def test_partner_counts_on_landed_rows(spark):
     orgs = combine_programmes(Landing(spark, data_dir("odd")).participations)
     rows = [(r[0], r[1], r[2]) for r in orgs.select("projectID", "organisationID", "country").collect()]
     got = {r["organisationID"]: (r["n_partners"], r["n_projects"], r["n_countries"])
-           for r in I.org_partner_counts(orgs).collect()}
+           for r in N.partner_counts(orgs).collect()}
     assert got == _partners_brute(rows)
 
 

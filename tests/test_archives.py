@@ -5,7 +5,14 @@ from __future__ import annotations
 import io
 import zipfile
 
+import pytest
+
+from grantflow.dimensions import COUNTRY_SETS
+from grantflow.plans.jobs import archive_reports
+from grantflow.plans.selectors import InvalidCountryError
 from grantflow.sources import archives as A
+from grantflow.sources.tables import Landing
+from landed import data_dir
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
@@ -113,3 +120,25 @@ def test_landed_project_workbooks_type(spark):
         "NOT (trim(id) RLIKE '^[+-]?[0-9]+(\\\\.0*)?$') OR id IS NULL").count()
     assert typed.where("startDate IS NULL").count() == text.where(
         "startDate IS NULL OR try_to_date(startDate) IS NULL").count()
+
+
+def test_reports_from_archives_alone(spark, tmp_path):
+    """Each selected organisation row meets every project row with its ID, in whichever archive."""
+    t = Landing(spark, data_dir("sf0.01"))
+    got = archive_reports(spark, t.extract_archives, t.country_codes, str(tmp_path), ["NZ", "GB", "eu_members"], "2027-01-04")
+    members = A.unpack_archives(t.extract_archives)
+    orgs = [r for r in A.load_archive_orgs(A.read_org_workbooks(members)).collect()]
+    projects = {}
+    for p in A.load_archive_projects(A.read_project_workbooks(members)).collect():
+        projects.setdefault(p["projectID"], []).append((p["title"], p["startDate"], p["subCall"]))
+    codes = {"NZ", "UK", *COUNTRY_SETS["eu_members"]}
+    want = [(o["frameworkProgramme"], o["projectID"], o["name"], o["ecContribution"], *p) for o in orgs if o["country"] in codes
+            for p in projects.get(o["projectID"], [(None, None, None)])]
+    rows = [tuple(r) for r in got.select("frameworkProgramme", "projectID", "Organisation", "ecContribution", "title", "startDate", "subCall").collect()]
+    assert rows and sorted(map(repr, rows)) == sorted(map(repr, want))
+    stored = next((tmp_path / "reports").rglob("participation_report")).parent
+    assert {p.name for p in stored.iterdir()} >= {"participation_report", "org_summary", "project_summary", "country_summary"}
+    assert spark.read.parquet(str(tmp_path / "unreadable_archives")).count() > 0
+    with pytest.raises(InvalidCountryError):
+        archive_reports(spark, t.extract_archives, t.country_codes, str(tmp_path / "none"), ["XX"])
+    assert not (tmp_path / "none").exists()

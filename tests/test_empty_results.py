@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grantflow.functions.money import clean_money
 from grantflow.plans.calls import topic_dates
-from grantflow.plans.jobs import calls_update, participation_update
+from grantflow.plans.jobs import calls_update, participation_update, read_calendar
 from grantflow.session import checkpoint_root
 from grantflow.sources import archives as A
 from grantflow.sources.curated import curated_tables, curated_totals
@@ -27,9 +27,13 @@ from grantflow.streaming.incremental import calls_feed_stream, read_calls_stream
 from landed import data_dir
 
 
+TOPIC_LINK = ('=HYPERLINK("https://ec.europa.eu/info/funding-tenders/opportunities/portal/screen/opportunities/topic-details/'
+              'horizon-2", "HORIZON-2")')
+
+
 def feed(spark, *topics, page_id=1):
     body = json.dumps({"fundingData": {"GrantTenderObj": [
-        {"ccm2Id": i, "callIdentifier": f"HORIZON-CL5-{year}-D1-01", "plannedOpeningDateLong": (year - 1970) * 31_557_600_000,
+        {"ccm2Id": i, "identifier": f"HORIZON-{i}", "callIdentifier": f"HORIZON-CL5-{year}-D1-01", "plannedOpeningDateLong": (year - 1970) * 31_557_600_000,
          "deadlineDatesLong": [(year - 1970) * 31_557_600_000 + 10_000_000_000],
          "programmeDivision": [{"abbreviation": "HORIZON.2.5", "description": "Climate"}]} for i, year in topics]}})
     return spark.createDataFrame([(page_id, None, "f.json", body)], PAGES_TABLE_SCHEMA)
@@ -45,17 +49,22 @@ def test_calls_update_from_rows_to_none_and_back(spark, tmp_path):
         return read_snapshots(spark, store).where(F.col("snapshot_date") == date).count()
 
     def years():
-        return {r[0] for r in spark.read.parquet(f"{out}/calendars/call_calendar").select("calendarYear").collect()}
+        return {r[0] for r in read_calendar(spark, f"{out}/calendars/call_calendar", "callId string, calendarYear int").select("calendarYear").collect()}
 
     assert run(feed(spark), "2024-01-01") == [] and stored("2024-01-01") == 0
-    assert run(feed(spark, (1, 2024), (2, 2026)), "2024-01-02") == [(1, True), (2, True)]
+    assert run(feed(spark, (1, 2024), (2, 2026)), "2024-01-02") == [(1, False), (2, False)]
     assert {2024, 2026} <= years()
+    assert run(feed(spark, (2, 2026), (4, 2026)), "2024-01-03") == [(2, False), (4, True)]
     assert run(feed(spark, (2, 2026)), "2024-01-03") == [(2, False)]
     assert 2024 not in years() and stored("2024-01-02") == 2
     assert run(feed(spark), "2024-01-03") == [] and stored("2024-01-03") == 0 and years() == set()
-    assert run(feed(spark, (2, 2026)), "2024-01-04", baseline_date="2024-01-02", links=True) == [(2, False)]
-    assert run(feed(spark, (2, 2026)), "2024-01-04", baseline_date="2023-12-31") == [(2, True)]
-    assert spark.read.parquet(f"{out}/linked_calls").count() == 1
+    assert run(feed(spark, (2, 2026)), "2024-01-04", baseline_date="2024-01-02") == [(2, False)]
+    # Without a baseline nothing is new, and so a run for new calls only writes nothing.
+    assert run(feed(spark, (2, 2026)), "2024-01-04", baseline_date="2023-12-31") == [(2, False)]
+    assert run(feed(spark, (3, 2026)), "2024-01-05", baseline_date="2023-12-31", new_only=True) == [] and stored("2024-01-05") == 0
+    links = read_snapshots(spark, store).where("snapshot_date = date'2024-01-04'").select("topicId", "topicLink").first()
+    assert links["topicLink"] == TOPIC_LINK
+    assert {p.name for p in (tmp_path / "out" / "calendars" / "calendar_bars").glob("calendarYear=*")} == {"calendarYear=2026"}
 
 
 def test_calls_stream_continues_after_a_batch_without_calls(spark, tmp_path):
@@ -84,7 +93,9 @@ GOOD = '{"fundingData":{"GrantTenderObj":[{"ccm2Id":1}]}}'
 @pytest.mark.parametrize(("body", "valid", "topics"), [
     (GOOD, True, 1), (f" \n{GOOD}\n", True, 1), ("", False, 0), ("  ", False, 0), (f"{GOOD} x", False, 0), (f"{GOOD}}}", False, 0),
     (GOOD + GOOD, False, 0), (f"{GOOD},{GOOD}", False, 0), (f"{GOOD}]}}", False, 0), ("[]", True, 0), ("null", True, 0), ("{}", True, 0),
-    ("[1", False, 0), (GOOD[:-1], False, 0), (GOOD[:25], False, 0), ('{"fundingData":[]}', True, 0)])
+    ("[1", False, 0), (GOOD[:-1], False, 0), (GOOD[:25], False, 0), ('{"fundingData":[]}', True, 0),
+    (GOOD.replace('"', "'"), False, 0), (GOOD.replace("1", "NaN"), False, 0), (GOOD.replace("}]", ',"x":Infinity}]'), False, 0),
+    ("[NaN]", False, 0), ("['a']", False, 0)])
 def test_only_whole_documents_count(spark, body, valid, topics):
     pages = spark.createDataFrame([(1, None, "f", body)], PAGES_TABLE_SCHEMA)
     assert [r["parsable"] for r in parse_pages(pages).collect()] == [valid]

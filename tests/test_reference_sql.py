@@ -8,6 +8,9 @@ from compare import assert_same_rows, duck_rows, spark_rows
 from landed import data_dir, duck_for
 from grantflow.plans import calls_sql as CS
 from grantflow.plans import feeds as K
+from grantflow.plans import histories as H
+from grantflow.plans import history_sql as HS
+from grantflow.plans import network as N
 from grantflow.plans import participation_sql as PS
 from grantflow.plans import insights as I
 from grantflow.plans import loads as L
@@ -18,6 +21,12 @@ from grantflow.plans import reports as R
 from grantflow.streaming import incremental as ST
 
 CASES = {
+    "topic_versions": (H.topic_versions_at, HS.TOPIC_VERSIONS_SQL),
+    "open_calls_by_day": (H.open_calls_by_day_at, HS.OPEN_CALLS_BY_DAY_SQL),
+    "calendar_layout": (J.calendar_layout_at, HS.CALENDAR_LAYOUT_SQL),
+    "funding_by_level": (I.funding_by_level_at, HS.FUNDING_BY_LEVEL_SQL),
+    "org_partner_counts_by_programme": (N.org_partner_counts_by_programme_at, HS.ORG_PARTNER_COUNTS_BY_PROGRAMME_SQL),
+    "potential_partners": (N.potential_partners_at, HS.POTENTIAL_PARTNERS_SQL),
     "participation_report": (R.participation_report_at, PS.PARTICIPATION_REPORT_SQL),
     "org_summary": (R.org_summary_at, PS.ORG_SUMMARY_SQL),
     "all_orgs_summary": (R.all_orgs_summary_at, PS.ALL_ORGS_SUMMARY_SQL),
@@ -72,7 +81,7 @@ CASES = {
     "programme_year_funding": (I.programme_year_funding_at, QS.PROGRAMME_YEAR_FUNDING_SQL),
     "selected_country_partners": (I.selected_country_partners_at, QS.SELECTED_COUNTRY_PARTNERS_SQL),
     "latest_loads": (L.latest_loads_at, QS.LATEST_LOADS_SQL),
-    "org_partner_counts": (I.org_partner_counts_at, QS.ORG_PARTNER_COUNTS_SQL),
+    "org_partner_counts": (N.org_partner_counts_at, QS.ORG_PARTNER_COUNTS_SQL),
     "org_country_changes": (Q.org_country_changes_at, QS.ORG_COUNTRY_CHANGES_SQL),
     "selected_country_trend": (I.selected_country_trend_at, QS.SELECTED_COUNTRY_TREND_SQL),
     "write_snapshot": (L.write_snapshot_at, CS.WRITE_SNAPSHOT_SQL),
