@@ -13,7 +13,7 @@ n-grams and so leaves out more. Every candidate pair is verified on the whole te
 Groups of copies do not turn into all their pairs. Documents with equal sets
 are one node. Each indexed segment first pairs its nodes with one of them; the
 verified links join nodes into components, and only nodes of a segment that are
-still in different components are paired among each other. A bit sketch of the
+still in different components are paired among each other, each pair once. A bit sketch of the
 sets, whose differing bits never exceed the differing n-grams, rejects most of
 those pairs inside the join, and a wider one, in proportion to the set, most of
 the rest before any text is fetched. No link between components is lost.
@@ -33,8 +33,10 @@ from grantflow.operators.graph import connected_components
 from grantflow.session import ship_package, work_dir
 from grantflow.sources.tables import read_table
 
-SKETCH_WORDS = 4
+SKETCH_WORDS = 8
 ROWS_AT_ONCE = 400
+#: About how many signatures of a set are listed together.
+COMPANY = 32
 
 
 def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +145,20 @@ def _different_bits(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
 
 
+def _with_company(segments: DataFrame) -> DataFrame:
+    """Each (signature, node) with ``company``: the node's signatures near that one in order, itself included.
+
+    A set with many signatures splits them into ranges, each half of a larger
+    one, so that lists stay short. Two nodes then have a first common signature
+    in every range of the one with more of them.
+    """
+    halvings = F.greatest(F.ceil(F.log2(F.count(F.lit(1)) / COMPANY)), F.lit(0)).cast("int")
+    ranges = segments.join(segments.groupBy("node").agg(halvings.alias("halvings")), "node").withColumn(
+        "range", F.when(F.col("halvings") > 0, F.expr("shiftrightunsigned(signature, 64 - halvings)")).otherwise(0))
+    return (ranges.groupBy("node", "range").agg(F.sort_array(F.collect_list("signature")).alias("company"))
+            .select("node", "company", F.explode("company").alias("signature")))
+
+
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -242,14 +258,18 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     first = shared.where(F.col("node") != F.col("least")).select(F.col("node").alias("_a"), F.col("least").alias("_b")).distinct()
     first = first.join(nodes.alias("a"), F.col("_a") == F.col("a.node")).join(nodes.alias("b"), F.col("_b") == F.col("b.node"))
     found = links(first.where(close("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), "first")
-    grouped = (shared.select("signature", "node").distinct().join(nodes, "node").join(components(found), "node", "left")
-               .withColumn("component", F.coalesce("component", "node"))
-               .select("*", F.min("component").over(same).alias("_low"), F.max("component").over(same).alias("_high"))
-               .where(F.col("_low") != F.col("_high")).drop("_low", "_high"))
-    grouped.write.parquet(f"{path}/open")
+    joined = nodes.join(components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_segments = (shared.select("signature", "node").distinct().join(joined.select("node", "component"), "node")
+                     .select("*", F.min("component").over(same).alias("_low"), F.max("component").over(same).alias("_high"))
+                     .where(F.col("_low") != F.col("_high")).select("signature", "node"))
+    open_segments.write.parquet(f"{path}/open-segments")
+    _with_company(spark.read.parquet(f"{path}/open-segments")).join(joined, "node").write.parquet(f"{path}/open")
     grouped = spark.read.parquet(f"{path}/open")
     a, b = grouped.alias("a"), grouped.alias("b")
-    second = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component")) & close("a", "b"))
+    # A pair meets in many segments; it is compared in the first one only.
+    once = F.get(F.array_intersect("a.company", "b.company"), F.lit(0)) == F.col("a.signature")
+    second = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.component") < F.col("b.component"))
+                     & close("a", "b") & once)
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     every = found.union(links(second, "second"))
     named = described.join(components(every), "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -90,3 +90,13 @@ def test_every_text_of_a_repeated_id_is_linked(spark, prose):
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     got = {r["doc_id"]: r["component_id"] for r in similar_documents(frame).collect()}
     assert got == {i: i - i % 2 for i in range(60)}
+
+
+def test_passage_common_to_all_documents(spark, prose):
+    """Most of every text is one long passage; some texts are near copies, the others just too different."""
+    rng, passage = random.Random(8), prose(150, 7)
+    docs = [(i, edited(passage, 0.005 * (i % 5), rng) + " " + prose(rng.choice([5, 20, 40, 60]), i)) for i in range(150)]
+    docs += [(200 + i, edited(docs[i][1], 0.01, rng)) for i in range(40)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_documents(frame, 5, 80).collect()}
+    assert got == brute_force(docs, 5, 80)
