@@ -5,10 +5,12 @@ into blocks (paragraphs, headings, list items, table cells), each with its text,
 the number of tags in it and whether it lies in an article. Regions that are
 never main text (menus, headers, footers, sidebars, forms, scripts, notices,
 adverts, reader comments) are recognised by element, role or class name and
-left out. The ratio of text to tags is smoothed over neighbouring blocks with a
-Gaussian, and a threshold splits the blocks into content and the rest. The page
-area that holds the most content is kept whole from its first to its last
-content block, so that short paragraphs between long ones stay.
+left out. Articles say themselves where main text begins and ends, and all of
+them are kept whole; only their parts with a doubtful name go if their ratio of
+text to tags is that of a list of links. On other pages this ratio is smoothed
+over neighbouring blocks with a Gaussian, a threshold splits the blocks into
+content and the rest, and everything from the first to the last content block is
+kept, so that short paragraphs between long ones stay.
 """
 
 from __future__ import annotations
@@ -37,12 +39,17 @@ SKIPPED = frozenset("head nav header footer aside form script style noscript tem
 #: ARIA roles of such regions.
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search menu menubar dialog alertdialog alert form "
                           "toolbar".split())
+#: Elements without text of their own that do not interrupt the text around them.
+UNSEEN = frozenset("script style noscript template".split())
 #: Words in class names and ids of such regions.
 SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo promotion "
-                          "banner cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe signup "
-                          "nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead footer sidebar "
-                          "widget related recommended share sharing social comment comments respond disqus login search "
-                          "skip".split())
+                          "cookie cookies consent gdpr popup modal overlay newsletter subscribe signup breadcrumb breadcrumbs "
+                          "pagination pager footer sidebar share sharing comment comments respond disqus login skip".split())
+#: Words that name such regions around an article, but within one also its parts ("post-header", "related-work").
+DOUBTFUL_NAMES = frozenset("banner header masthead menu nav navbar navigation notice notices recommended related search social "
+                           "widget".split())
+#: Characters per tag below which a region of doubtful name is a list of links.
+LINK_LIST = 25
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -53,16 +60,22 @@ class Block:
     text: str
     tags: int
     area: int
+    doubt: int
 
 
 class PageEvents(HTMLParser):
-    """Gathers the blocks outside skipped regions; ``area`` numbers articles from 1, 0 lies outside them."""
+    """Gathers the blocks outside skipped regions.
+
+    ``area`` numbers articles from 1 and ``doubt`` the regions of doubtful name
+    within them; 0 lies outside.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool, int]] = []  # element, starts a skipped region, area around it
+        self._open: list[tuple[str, bool, int, int]] = []  # element, starts a skipped region, area and doubt around it
         self._skipping, self._area, self._areas = 0, 0, 0
+        self._doubt, self._doubts = 0, 0
         self._parts: list[str] = []
         self._tags = 0
 
@@ -74,7 +87,7 @@ class PageEvents(HTMLParser):
         if self._parts:
             text = " ".join("".join(self._parts).split())
             if text:
-                self.blocks.append(Block(text, self._tags, self._area))
+                self.blocks.append(Block(text, self._tags, self._area, self._doubt))
             self._parts.clear()
         self._tags = 0
 
@@ -83,35 +96,34 @@ class PageEvents(HTMLParser):
             self._tags += 1
             if tag == "br":
                 self._parts.append(" ")
-        else:
+        elif tag not in UNSEEN:
             self._end_block()
         if tag in VOID:
             return
         if tag == "body":  # a head that was never closed ends here
             self._close_to(0)
-        if tag in ("p", "li") and any(name == tag for name, _, _ in self._open[-3:]):
+        if tag in ("p", "li") and any(opened[0] == tag for opened in self._open[-3:]):
             self._close(tag)
         main = tag in ("article", "main")
+        names = {part.lower() for name, value in attrs if name in ("class", "id") for part in _NAME_PARTS.findall(value or "")}
+        doubtful = not main and not names.isdisjoint(DOUBTFUL_NAMES)
+        named = not names.isdisjoint(("comment", "comments") if main else SKIPPED_NAMES) or (doubtful and not self._area)
         skipped = tag not in ("html", "body") and not (tag == "header" and self._area) and (
-            tag in SKIPPED or any(self._is_skipped(name, value or "") for name, value in attrs if not main))
-        self._open.append((tag, skipped, self._area))
+            tag in SKIPPED or named or (not main and any(
+                name == "hidden" or (name == "role" and (value or "").strip().lower() in SKIPPED_ROLES) for name, value in attrs)))
+        self._open.append((tag, skipped, self._area, self._doubt))
         self._skipping += skipped
         if main and not self._area:
             self._areas += 1
             self._area = self._areas
-
-    @staticmethod
-    def _is_skipped(name: str, value: str) -> bool:
-        if name == "role":
-            return value.strip().lower() in SKIPPED_ROLES
-        if name in ("class", "id"):
-            return any(part.lower() in SKIPPED_NAMES for part in _NAME_PARTS.findall(value))
-        return name == "hidden"
+        elif doubtful and not self._doubt:
+            self._doubts += 1
+            self._doubt = self._doubts
 
     def _close_to(self, depth: int) -> None:
-        for _, skipped, area in reversed(self._open[depth:]):
+        for _, skipped, area, doubt in reversed(self._open[depth:]):
             self._skipping -= skipped
-            self._area = area
+            self._area, self._doubt = area, doubt
         del self._open[depth:]
 
     def _close(self, tag: str) -> None:
@@ -123,7 +135,7 @@ class PageEvents(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self._tags += 1
-        else:
+        elif tag not in UNSEEN:
             self._end_block()
         self._close(tag)
 
@@ -169,11 +181,11 @@ def main_text(html: str | None) -> str:
     content = ratio >= density_threshold(ratio)
     areas = np.array([b.area for b in blocks])
     if areas.any():  # articles say themselves where they begin and end
-        mass = np.bincount(areas, content * np.array([len(b.text) for b in blocks]))
-        mass[0] = 0
-        chosen = np.isin(areas, np.flatnonzero(mass >= max(mass.max() / 4, 1)))
-        if not chosen.any():
-            chosen = areas > 0
+        doubts = np.array([b.doubt for b in blocks])
+        tags, letters = (np.bincount(doubts, [n(b) for b in blocks]) for n in (lambda b: b.tags, lambda b: len(b.text)))
+        links = letters < LINK_LIST * tags
+        links[0] = False
+        chosen = (areas > 0) & ~links[doubts]
     else:
         places = np.flatnonzero(content)
         chosen = np.arange(len(blocks))

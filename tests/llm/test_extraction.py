@@ -24,6 +24,15 @@ def test_plain_layout_is_clustered_by_density():
     assert text.startswith(f"Heading\n\n{LONG.strip()}\n\nTiny.") and text.endswith(LONG.strip()) and "Go 1" not in text
 
 
+def test_parts_of_articles_stay_whatever_their_names():
+    text = LONG.strip()
+    page = f"""<body><div class="related"><p>{LONG}</p></div><article><div class="post-header"><h1>Title</h1></div><p>{LONG}</p>
+    <section id="related-work"><h2>Related work</h2><p>{LONG}</p></section><p>Before <script>var a = 1;</script>after.</p>
+    <ul class="related"><li><a href="/a">Another story</a></li><li><a href="/b">One more</a></li></ul></article>
+    <article><p>A much shorter one.</p></article><article class="comment"><p>{LONG}</p></article></body>"""
+    assert main_text(page) == "\n\n".join(["Title", text, "Related work", text, "Before after.", "A much shorter one."])
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article>"), (4, "u", "just text"), (5, "u", "<article><p>" + "x " * 60_000),
             (5, "u", "<p>a</p>"), (None, None, "<nav>only a menu</nav>"), (6, "u", "<p>a < b & c &lt;</p></div></div>")]
