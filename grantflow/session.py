@@ -78,6 +78,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+#: Spark's own batch size for rows sent to Python, and the one for rows that carry texts or files.
+_DEFAULT_BATCH, _SMALL_BATCH = "10000", "1000"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -85,10 +87,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python inside tasks (archive and workbook decoding)
     call this. If workers can already import the package (it is installed on
-    the cluster), shipping a copy is harmless.
+    the cluster), shipping a copy is harmless. Rows for such tasks hold whole
+    texts or files, and an executor buffers a batch of them for every task, so
+    a session that has Spark's default batch size gets a smaller one.
     """
     import zipfile
 
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(batch) == _DEFAULT_BATCH:
+        spark.conf.set(batch, _SMALL_BATCH)
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
