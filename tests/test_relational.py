@@ -146,6 +146,7 @@ def test_shipped_package_has_every_module():
 
     class _Session:
         sparkContext = _Context()
+        conf = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
 
     session.ship_package(_Session())
     with zipfile.ZipFile(_Context.added[0]) as zf:
