@@ -1,91 +1,179 @@
-"""Removal of repeated runs of lines by winnowing over line hashes.
-
-A run of lines counts as repeated if it has at least ``min_words`` words and
-stood, line for line, earlier in the corpus. Every shortest stretch of lines
-with so many words yields a fingerprint, its least line hash. Equal runs
-contain equal stretches and therefore the same fingerprints, so none is missed.
-Fingerprints are joined with their first position in the corpus together with
-the lines around them, once from each line onwards and once back from it; what
-matches is removed, and overlapping matches add up to the whole repeated run.
-
-Everything is DataFrame operations, so the work stays inside the JVM. Frequent
-passages are combined before they are shuffled, and no pairs are formed.
+"""Removal of repeated passages by winnowing, within lines and across them.
+
+Passages rarely begin and end with a line, so lines are compared word by word.
+Every stretch of two thirds of ``min_words`` words has a hash, and in each
+window of such stretches the least hash is selected as a fingerprint. Selection
+depends on the window's words alone, so two equal passages of ``min_words``
+words always share a fingerprint.
+Each fingerprint is joined with its first position in the corpus. Fingerprints
+found earlier and next to each other make a run, both ends of a run are
+extended by comparing the words around the two positions, and runs of
+``min_words`` words or more are cut.
+
+Fingerprints are computed on Arrow batches; everything else is DataFrame
+operations. Frequent fingerprints are combined before they are shuffled, and no
+pairs are formed. Fingerprints and the ends of runs are written to the shared
+working folder, so a lost executor repeats little.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantflow.llm.decontamination import winnow
+from grantflow.llm.words import NON_SPACE, gram_hashes, row_of, text_bytes, word_hashes
+from grantflow.session import ship_package, work_dir
 from grantflow.sources.tables import read_table
 
 MIN_WORDS = 50
+_WHITE = " \t\n\x0b\f\r"
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for every element of an array."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _words(text: Column) -> Column:
+    """The words of a text with ASCII letters in lower case."""
+    return F.split(F.translate(F.btrim(text, F.lit(_WHITE)), ascii_uppercase, ascii_lowercase), r"\s+")
+
+
+def _fingerprint_words(min_words: int) -> int:
+    """Words in a fingerprint: two thirds of a passage, so that a third is left for the window."""
+    return max(1, 2 * min_words // 3)
+
+
+def fingerprints(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Selected positions ``at`` (in words, from 0) of ``texts`` (``doc_id``, ``text_hash``, ``text``) with their fingerprints."""
+    length = _fingerprint_words(min_words)
+
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, offsets = word_hashes(*text_bytes(batch.column("text")), NON_SPACE)
+            grams, row = gram_hashes(hashes, length), row_of(offsets)
+            # Only grams within one text count.
+            ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+            whole = np.flatnonzero(np.arange(len(grams)) < ends[row[:len(grams)]])
+            own = np.concatenate([[0], np.cumsum(ends - offsets[:-1])])
+            at = whole[winnow(grams[whole], own, min_words - length + 1)]
+            ids = [batch.column(name).take(pa.array(row[at])) for name in ("doc_id", "text_hash")]
+            yield pa.RecordBatch.from_arrays([*ids, pa.array(at - offsets[row[at]], pa.int32()), pa.array(grams[at].view(np.int64))],
+                                             ["doc_id", "text_hash", "at", "fingerprint"])
+
+    ship_package(texts.sparkSession)
+    return texts.mapInArrow(select, "doc_id long, text_hash long, at int, fingerprint long")
+
+
+def _equal_words(a: Column, b: Column) -> Column:
+    """How many elements two arrays have in common before the first difference."""
+    differs = F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y))
+    return _let(F.array_position(differs, True).cast("int"), lambda at: F.when(at > 0, at - 1).otherwise(F.size(a)))
+
+
+def _before(words: Column, at: Column, n: int) -> Column:
+    """Up to ``n`` words before a position, the nearest first."""
+    return F.reverse(F.slice(words, F.greatest(at - n, F.lit(0)) + 1, F.least(at, F.lit(n))))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Runs of fingerprints that stood earlier, per ``doc_id`` and ``text_hash``.
+
+    Each of ``runs`` has the positions of its ``first`` word and behind its
+    ``last``, and the words ``before`` and ``after`` the same place in the
+    earlier text, as far as a passage can reach beyond its fingerprints.
+    """
+    length = _fingerprint_words(min_words)
+    reach = min_words - length
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "passages")
+    fingerprints(texts, min_words).write.parquet(f"{path}/fingerprints")
+    found = spark.read.parquet(f"{path}/fingerprints").select(F.struct("doc_id", "text_hash", "at").alias("place"), "fingerprint")
+    earliest = (found.groupBy("fingerprint").agg(F.min("place").alias("source"), F.max("place").alias("latest"))
+                .where(F.col("source") != F.col("latest")).drop("latest"))
+    marks = (found.join(earliest, "fingerprint").where(F.col("place") > F.col("source"))
+             .groupBy("place.doc_id", "place.text_hash")
+             .agg(F.array_sort(F.collect_set(F.struct("place.at", "source"))).alias("marks")))
+
+    def apart(a: Column, b: Column) -> Column:
+        # Within one passage, the next fingerprint is never farther than the window's width.
+        return F.coalesce(b["at"] > a["at"] + reach + 1, F.lit(True))
+
+    firsts = F.filter("marks", lambda m, i: apart(F.get("marks", i - 1), m))
+    lasts = F.filter("marks", lambda m, i: apart(m, F.get("marks", i + 1)))
+    (marks.select("doc_id", "text_hash", F.explode(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))).alias("run"))
+     .select("doc_id", "text_hash", F.col("run.first.at").alias("first"), (F.col("run.last.at") + length).alias("last"),
+             F.explode(F.array(F.struct(F.lit(True).alias("is_first"), F.col("run.first.source").alias("source")),
+                               F.struct(F.lit(False).alias("is_first"), F.col("run.last.source").alias("source")))).alias("end"))
+     .select("doc_id", "text_hash", "first", "last", "end.*").write.parquet(f"{path}/ends"))
+    ends = spark.read.parquet(f"{path}/ends")
+    wanted = (ends.groupBy(F.col("source.doc_id").alias("_doc"), F.col("source.text_hash").alias("_hash"))
+              .agg(F.collect_set("source.at").alias("places")))
+    around = (texts.dropDuplicates(["doc_id", "text_hash"])
+              .join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
+              .select("doc_id", "text_hash", F.explode(_let(_words(F.col("text")), lambda w: F.transform("places", lambda at: F.struct(
+                  at.alias("at"), _before(w, at, reach).alias("before"), F.slice(w, at + length + 1, reach).alias("after"))))).alias("a"))
+              .select(F.struct("doc_id", "text_hash", "a.at").alias("source"), "a.before", "a.after"))
+    # Both ends of a run come together again with the words around their sources.
+    return (ends.join(around, ends["source"].eqNullSafe(around["source"]))
+            .groupBy("doc_id", "text_hash", "first", "last")
+            .agg(F.max(F.when(F.col("is_first"), F.col("before"))).alias("before"),
+                 F.max(F.when(~F.col("is_first"), F.col("after"))).alias("after"))
+            .groupBy("doc_id", "text_hash")
+            .agg(F.array_sort(F.collect_list(F.struct("first", "last", "before", "after"))).alias("runs")))
+
+
+def _extended(words: Column, runs: Column, min_words: int) -> Column:
+    """Runs with both ends moved as far as the words agree, without those that stay too short."""
+    reach = min_words - _fingerprint_words(min_words)
+    moved = F.transform(runs, lambda r: F.struct(
+        (r["first"] - _equal_words(_before(words, r["first"], reach), r["before"])).alias("first"),
+        (r["last"] + _equal_words(F.slice(words, r["last"] + 1, reach), r["after"])).alias("last")))
+    return F.filter(moved, lambda r: r["last"] - r["first"] >= min_words)
+
+
+def _without(pieces: Column, runs: Column) -> Column:
+    """The elements of ``pieces`` outside all runs; the runs' ends ascend."""
+    def gap(i: Column) -> Column:
+        begin = F.coalesce(F.get(runs, i - 1)["last"], F.lit(0))
+        end = F.coalesce(F.get(runs, i)["first"], F.size(pieces))
+        return F.slice(pieces, begin + 1, F.greatest(end - begin, F.lit(0)))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(runs)), gap))
+
 
+def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with passages that stood earlier cut from ``text``, and ``n_removed``, the number of words cut.
 
-def _stretch(words: Window, name: str) -> Column:
-    """Fingerprint, content and extent of the stretch of lines in a window frame."""
-    return F.struct(F.min("hash").over(words).alias("fingerprint"),
-                    F.xxhash64(F.collect_list("hash").over(words)).alias("content"),
-                    F.min("line").over(words).alias("first"), F.max("line").over(words).alias("last"),
-                    F.sum("words").over(words).alias("words")).alias(name)
-
-
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Line runs to remove: per ``doc_id`` and ``text_hash`` the merged ranges ``runs`` of line numbers from 0."""
-    lines = (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
-                         F.posexplode(F.split("text", "\n")).alias("line", "content"))
-             .select("doc_id", "text_hash", "line", F.xxhash64(F.trim("content")).alias("hash"),
-                     F.regexp_count("content", F.lit(r"\S+")).alias("words"))
-             .where(F.col("words") > 0))
-    document = Window.partitionBy("doc_id", "text_hash")
-    placed = (lines.distinct()
-              .withColumn("end", F.sum("words").over(document.orderBy("line")))
-              .withColumn("start", F.col("end") - F.col("words")))
-    # Lines that begin within the next min_words words, and lines that end within the previous ones.
-    onwards = document.orderBy("start").rangeBetween(Window.currentRow, min_words - 1)
-    back = document.orderBy("end").rangeBetween(1 - min_words, Window.currentRow)
-    found = (placed.select("doc_id", "text_hash", _stretch(onwards, "onwards"), _stretch(back, "back"))
-             .select("doc_id", "text_hash", F.explode(F.array_distinct(F.array("onwards", "back"))).alias("s"))
-             .select(F.struct(F.col("doc_id"), F.col("text_hash"), F.col("s.first").alias("first")).alias("place"),
-                     F.col("s.fingerprint").alias("fingerprint"), F.col("s.content").alias("content"),
-                     F.col("s.last").alias("last"), F.col("s.words").alias("words"))
-             .where(F.col("words") >= min_words))
-    earliest = (found.groupBy("fingerprint", "content").agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
-                .where(F.col("earliest") != F.col("latest")).drop("latest"))
-    ranges = (found.join(earliest, ["fingerprint", "content"]).where(F.col("place") > F.col("earliest"))
-              .groupBy("place.doc_id", "place.text_hash")
-              .agg(F.array_sort(F.collect_set(F.struct("place.first", "last"))).alias("ranges")))
-    merged = F.aggregate(
-        "ranges", F.array().cast("array<struct<first:int,last:int>>"),
-        lambda done, r: F.when(
-            (F.size(done) > 0) & (r["first"] <= F.try_element_at(done, F.lit(-1))["last"] + 1),
-            F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))),
-                     F.array(F.struct(F.try_element_at(done, F.lit(-1))["first"].alias("first"),
-                                      F.greatest(F.try_element_at(done, F.lit(-1))["last"], r["last"]).alias("last")))))
-        .otherwise(F.concat(done, F.array(F.struct(r["first"].alias("first"), r["last"].alias("last"))))))
-    return ranges.select("doc_id", "text_hash", merged.alias("runs"))
-
-
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with repeated runs cut from ``text``, and ``n_removed``, the number of lines cut.
-
-    Of equal runs the one in the document with the least ``doc_id`` stays, or
-    the first within a document; documents without an id come first. Runs are
-    judged on the input. NULL texts stay NULL, and rows that repeat id and text
-    count as one document. All other columns are kept; ``n_removed`` is replaced.
+    Of equal passages of at least ``min_words`` words the one in the document
+    with the least ``doc_id`` stays, or the first within a document; documents
+    without an id come first. Passages are judged on the input, and white space
+    behind a removed word goes with it. The case of ASCII letters does not matter.
+    A fingerprint is compared with its first position only: if a shorter piece of
+    a passage stood there, some words at the passage's ends can stay. Texts without such passages stay as
+    they are, NULL stays NULL, and rows that repeat id and text count as one
+    document. All other columns are kept; ``n_removed`` is replaced.
     """
-    runs = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "runs")
-    runs = runs.withColumnRenamed("runs", "_runs")
+    runs = repeated_passages(docs, min_words).select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
+                                                     F.col("runs").alias("_runs"))
     joined = docs.drop("n_removed").join(
         runs, docs["doc_id"].cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    kept = F.filter(F.split("text", "\n"),
-                    lambda _, i: ~F.exists("_runs", lambda r: (i >= r["first"]) & (i <= r["last"])))
-    n_removed = F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    return joined.select(*[F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-                           if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"],
-                         F.coalesce(n_removed, F.lit(0)).alias("n_removed"))
+    pieces = F.split(F.btrim("text", F.lit(_WHITE)), r"(?<=\s)(?=\S)")
+    cut = _let(_let(_words(F.col("text")), lambda w: _extended(w, F.col("_runs"), min_words)), lambda r: F.when(
+        F.size(r) > 0, _let(pieces, lambda p: _let(_without(p, r), lambda kept: F.struct(
+            F.array_join(kept, "").alias("text"), (F.size(p) - F.size(kept)).alias("n_removed"))))))
+    columns = [c for c in docs.columns if c != "n_removed"]
+    return (joined.withColumn("_cut", F.when(F.col("_runs").isNotNull(), cut))
+            .select(*[F.coalesce("_cut.text", "text").alias("text") if c == "text" else F.col(c) for c in columns],
+                    F.coalesce("_cut.n_removed", F.lit(0)).alias("n_removed")))
 
 
-def lines_deduplicated_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents of a data folder without runs of 50 words and more that stood earlier."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+def passages_deduplicated_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents of a data folder without passages of 50 words and more that stood earlier."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))

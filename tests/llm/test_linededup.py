@@ -1,4 +1,4 @@
-"""Line deduplication against a brute-force search for repeated runs."""
+"""Removal of repeated passages against a brute-force search over words."""
 
 from __future__ import annotations
 
@@ -6,46 +6,47 @@ import random
 
 import pytest
 
-from grantflow.llm.linededup import remove_repeated_lines
+from grantflow.llm.linededup import remove_repeated_passages
 
 
 def brute_force(docs, least):
-    """Marks each line inside any run of at least ``least`` words that occurs at an earlier place."""
-    runs, found = {}, []
-    for doc, (_, text) in enumerate(docs):
-        lines = [(n, line.strip(" ")) for n, line in enumerate((text or "").split("\n")) if line.split()]
-        for a in range(len(lines)):
-            for z in range(a + 1, len(lines) + 1):
-                if sum(len(x.split()) for _, x in lines[a:z]) >= least:
-                    content = tuple(x for _, x in lines[a:z])
-                    runs.setdefault(content, (doc, lines[a][0]))
-                    found.append((doc, lines[a][0], lines[z - 1][0], content))
-    cut = {d: set() for d in range(len(docs))}
-    for doc, a, z, content in found:
-        if runs[content] < (doc, a):
-            cut[doc].update(range(a, z + 1))
-    return [None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if n not in cut[d])
-            for d, (_, t) in enumerate(docs)]
-
-
-@pytest.mark.parametrize("seed", range(4))
-def test_matches_brute_force(spark, prose, seed):
-    rng = random.Random(seed)
-    pool = [prose(rng.randint(1, 9), n) for n in range(12)]
-    docs = [(i, "\n".join(rng.choice(pool) if rng.random() < 0.9 else rng.choice(["", "  "]) for _ in range(rng.randint(1, 9))))
-            for i in range(40)] + [(50, None), (51, "")]
-    got = remove_repeated_lines(spark.createDataFrame(docs, "doc_id int, text string").repartition(3), 12)
-    assert [r["text"] for r in got.orderBy("doc_id").collect()] == brute_force(docs, 12)
+    """The words of each text outside any run of ``least`` words that occurs at an earlier place."""
+    seen, kept = set(), []
+    for _, text in docs:
+        words = (text or "").split()
+        gone = set()
+        for at in range(len(words) - least + 1):
+            run = tuple(w.lower() for w in words[at:at + least])
+            if run in seen:
+                gone.update(range(at, at + least))
+            seen.add(run)
+        kept.append([w for i, w in enumerate(words) if i not in gone])
+    return kept
+
+
+@pytest.mark.parametrize("least", [12, 50])
+def test_matches_brute_force(spark, prose, least):
+    rng = random.Random(least)
+    pool = [prose(rng.choice([least // 2, rng.randint(least, 3 * least)]), n) for n in range(9)]
+    docs = []
+    for i in range(60):  # passages begin and end within lines, with other words around them
+        parts = [rng.choice(pool) if rng.random() < 0.4 else prose(rng.randint(1, 30), 1000 + 10 * i + j) for j in range(rng.randint(1, 9))]
+        docs.append((i, "".join((w.title() if rng.random() < 0.1 else w) + rng.choice([" ", " ", "\n", " \n\n"]) for w in " ".join(parts).split())))
+    docs += [(70, None), (71, ""), (72, " \n")]
+    got = remove_repeated_passages(spark.createDataFrame(docs, "doc_id int, text string").repartition(3), least).orderBy("doc_id").collect()
+    assert [(r["text"] or "").split() for r in got] == brute_force(docs, least)
+    assert all(len((t or "").split()) - len((r["text"] or "").split()) == r["n_removed"] for (_, t), r in zip(docs, got))
+    assert all(r["text"] == t for (_, t), r in zip(docs, got) if not r["n_removed"])
 
 
 def test_odd_rows_and_columns(spark, prose):
     passage = prose(60, 1)
     docs = spark.createDataFrame(
         [(1, passage, 7), (None, f"a\n{passage}\nb", 7), (2, f"x\n{passage}\ny", 7), (3, "a\n" * 3000 + passage, 7), (2, f"x\n{passage}\ny", 7)],
-        "doc_id long, text string, line int")
-    got = remove_repeated_lines(docs)
-    assert got.columns == ["doc_id", "text", "line", "n_removed"]
+        "doc_id long, text string, first int")
+    got = remove_repeated_passages(docs)
+    assert got.columns == ["doc_id", "text", "first", "n_removed"]
     texts = {r["doc_id"]: (r["text"], r["n_removed"]) for r in got.collect()}
-    assert texts[None] == (f"a\n{passage}\nb", 0) and texts[1] == ("", 1) and texts[2] == ("x\ny", 1)
+    assert texts[None] == (f"a\n{passage}\nb", 0) and texts[1] == ("", 60) and texts[2] == ("x\ny", 60)
     assert passage not in texts[3][0] and texts[3][1] > 2900
-    assert got.count() == 5 and remove_repeated_lines(docs.limit(0)).count() == 0
+    assert got.count() == 5 and remove_repeated_passages(docs.limit(0)).count() == 0

@@ -25,5 +25,5 @@ def test_planted_cases_go_and_clean_documents_stay(spark, prose, tmp_path):
     # 152 repeats document 72 but is the first with the shared passage, which stays there.
     names = [name for name, _ in corpus_pipeline.STAGES]
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert names == ["quality", "repeated_lines", "near_duplicates", "decontamination", "packing"]
+    assert names == ["quality", "repeated_passages", "near_duplicates", "decontamination", "packing"]
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(docs) - set(toxic) - {150, 151, 154}
