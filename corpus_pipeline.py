@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grantflow.llm.classifier import fit_quality, graded_labels, score_quality
 from grantflow.llm.decontamination import without_contaminated
-from grantflow.llm.linededup import remove_repeated_lines
+from grantflow.llm.linededup import remove_repeated_passages
 from grantflow.llm.packing import packed_documents
 from grantflow.llm.similarity import first_of_similar
 from grantflow.session import work_dir
@@ -27,9 +27,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return score_quality(docs, model).where("accepted").select(*docs.columns)
 
 
-def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that stood earlier; those of which nothing else is left go."""
-    cut = remove_repeated_lines(docs).where((F.col("n_removed") == 0) | (F.trim(F.translate("text", "\n\r\t", "   ")) != ""))
+    cut = remove_repeated_passages(docs).where((F.col("n_removed") == 0) | (F.trim(F.translate("text", "\n\r\t", "   ")) != ""))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
                              .cast(docs.schema["n_chars"].dataType))
@@ -53,7 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 STAGES = [
     ("quality", keep_good),
-    ("repeated_lines", cut_repeated_lines),
+    ("repeated_passages", cut_repeated_passages),
     ("near_duplicates", keep_first_similar),
     ("decontamination", keep_uncontaminated),
     ("packing", pack_sequences),
