@@ -1,7 +1,7 @@
 """Removal of repeated passages by winnowing, within lines and across them.
 
 Passages rarely begin and end with a line, so lines are compared word by word.
-Every stretch of two thirds of ``min_words`` words has a hash, and in each
+Every stretch of half of ``min_words`` words has a hash, and in each
 window of such stretches the least hash is selected as a fingerprint. Selection
 depends on the window's words alone, so two equal passages of ``min_words``
 words always share a fingerprint.
@@ -12,14 +12,13 @@ extended by comparing the words around the two positions, and runs of
 
 Fingerprints are computed on Arrow batches; everything else is DataFrame
 operations. Frequent fingerprints are combined before they are shuffled, and no
-pairs are formed. Fingerprints and the ends of runs are written to the shared
-working folder, so a lost executor repeats little.
+pairs are formed. They are written to the shared working folder first, so a
+lost executor does not compute them again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +39,9 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _words(text: Column) -> Column:
-    """The words of a text with ASCII letters in lower case."""
-    return F.split(F.translate(F.btrim(text, F.lit(_WHITE)), ascii_uppercase, ascii_lowercase), r"\s+")
-
-
 def _fingerprint_words(min_words: int) -> int:
-    """Words in a fingerprint: two thirds of a passage, so that a third is left for the window."""
-    return max(1, 2 * min_words // 3)
+    """Words in a fingerprint: half of a passage, so that the other half is left for the window."""
+    return max(1, min_words // 2)
 
 
 def fingerprints(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -68,35 +62,47 @@ def fingerprints(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                                              ["doc_id", "text_hash", "at", "fingerprint"])
 
     ship_package(texts.sparkSession)
-    return texts.mapInArrow(select, "doc_id long, text_hash long, at int, fingerprint long")
+    return texts.mapInArrow(select, "doc_id long, text_hash int, at int, fingerprint long")
 
 
-def _equal_words(a: Column, b: Column) -> Column:
-    """How many elements two arrays have in common before the first difference."""
-    differs = F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y))
-    return _let(F.array_position(differs, True).cast("int"), lambda at: F.when(at > 0, at - 1).otherwise(F.size(a)))
+def word_codes(texts: DataFrame) -> DataFrame:
+    """The words of ``texts`` (``doc_id``, ``text_hash``, ``text``) as ``codes`` of four bytes each."""
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, offsets = word_hashes(*text_bytes(batch.column("text")), NON_SPACE)
+            codes = hashes.astype("<u4")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("text_hash"),
+                 pa.array([codes[a:z].tobytes() for a, z in zip(offsets, offsets[1:])], pa.binary())], ["doc_id", "text_hash", "codes"])
 
+    ship_package(texts.sparkSession)
+    return texts.mapInArrow(encode, "doc_id long, text_hash int, codes binary")
 
-def _before(words: Column, at: Column, n: int) -> Column:
-    """Up to ``n`` words before a position, the nearest first."""
-    return F.reverse(F.slice(words, F.greatest(at - n, F.lit(0)) + 1, F.least(at, F.lit(n))))
 
+def _agreeing(a: Column, b: Column, at_end: bool) -> Column:
+    """How many words two pieces of codes have in common at their beginnings or ends."""
+    def part(codes: Column, n: Column) -> Column:
+        return F.substring(codes, F.length(codes) - 4 * n + 1 if at_end else F.lit(1), 4 * n)
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of fingerprints that stood earlier, per ``doc_id`` and ``text_hash``.
+    most = (F.least(F.length(a), F.length(b)) / 4).cast("int")
+    return F.array_max(F.filter(F.sequence(F.lit(0), most), lambda n: part(a, n) == part(b, n)))
 
-    Each of ``runs`` has the positions of its ``first`` word and behind its
-    ``last``, and the words ``before`` and ``after`` the same place in the
-    earlier text, as far as a passage can reach beyond its fingerprints.
-    """
+
+def _identified(docs: DataFrame) -> list[Column]:
+    """Number and text hash that tell documents apart; those without an id get the least number."""
+    return [F.coalesce(docs["doc_id"].cast("long"), F.lit(-1 << 63)).alias("doc_id"), F.hash(docs["text"]).alias("text_hash")]
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Passages to remove: per document the ``runs`` of words, from ``first`` up to and without ``last``."""
     length = _fingerprint_words(min_words)
     reach = min_words - length
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    texts = docs.select(*_identified(docs), F.col("text").cast("string"))
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "passages")
     fingerprints(texts, min_words).write.parquet(f"{path}/fingerprints")
     found = spark.read.parquet(f"{path}/fingerprints").select(F.struct("doc_id", "text_hash", "at").alias("place"), "fingerprint")
-    earliest = (found.groupBy("fingerprint").agg(F.min("place").alias("source"), F.max("place").alias("latest"))
-                .where(F.col("source") != F.col("latest")).drop("latest"))
+    earliest = (found.groupBy("fingerprint").agg(F.min("place").alias("source"), F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).drop("n"))
     marks = (found.join(earliest, "fingerprint").where(F.col("place") > F.col("source"))
              .groupBy("place.doc_id", "place.text_hash")
              .agg(F.array_sort(F.collect_set(F.struct("place.at", "source"))).alias("marks")))
@@ -107,35 +113,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     firsts = F.filter("marks", lambda m, i: apart(F.get("marks", i - 1), m))
     lasts = F.filter("marks", lambda m, i: apart(m, F.get("marks", i + 1)))
-    (marks.select("doc_id", "text_hash", F.explode(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))).alias("run"))
-     .select("doc_id", "text_hash", F.col("run.first.at").alias("first"), (F.col("run.last.at") + length).alias("last"),
-             F.explode(F.array(F.struct(F.lit(True).alias("is_first"), F.col("run.first.source").alias("source")),
-                               F.struct(F.lit(False).alias("is_first"), F.col("run.last.source").alias("source")))).alias("end"))
-     .select("doc_id", "text_hash", "first", "last", "end.*").write.parquet(f"{path}/ends"))
-    ends = spark.read.parquet(f"{path}/ends")
-    wanted = (ends.groupBy(F.col("source.doc_id").alias("_doc"), F.col("source.text_hash").alias("_hash"))
-              .agg(F.collect_set("source.at").alias("places")))
-    around = (texts.dropDuplicates(["doc_id", "text_hash"])
-              .join(wanted, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")))
-              .select("doc_id", "text_hash", F.explode(_let(_words(F.col("text")), lambda w: F.transform("places", lambda at: F.struct(
-                  at.alias("at"), _before(w, at, reach).alias("before"), F.slice(w, at + length + 1, reach).alias("after"))))).alias("a"))
-              .select(F.struct("doc_id", "text_hash", "a.at").alias("source"), "a.before", "a.after"))
-    # Both ends of a run come together again with the words around their sources.
-    return (ends.join(around, ends["source"].eqNullSafe(around["source"]))
-            .groupBy("doc_id", "text_hash", "first", "last")
-            .agg(F.max(F.when(F.col("is_first"), F.col("before"))).alias("before"),
-                 F.max(F.when(~F.col("is_first"), F.col("after"))).alias("after"))
-            .groupBy("doc_id", "text_hash")
-            .agg(F.array_sort(F.collect_list(F.struct("first", "last", "before", "after"))).alias("runs")))
-
-
-def _extended(words: Column, runs: Column, min_words: int) -> Column:
-    """Runs with both ends moved as far as the words agree, without those that stay too short."""
-    reach = min_words - _fingerprint_words(min_words)
-    moved = F.transform(runs, lambda r: F.struct(
-        (r["first"] - _equal_words(_before(words, r["first"], reach), r["before"])).alias("first"),
-        (r["last"] + _equal_words(F.slice(words, r["last"] + 1, reach), r["after"])).alias("last")))
-    return F.filter(moved, lambda r: r["last"] - r["first"] >= min_words)
+    runs = (marks.select("doc_id", "text_hash", F.explode(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))).alias("r"))
+            .select(F.struct("doc_id", "text_hash", F.col("r.first.at").alias("first"), (F.col("r.last.at") + length).alias("last")).alias("run"),
+                    F.col("r.first.source").alias("first_source"), F.col("r.last.source").alias("last_source")))
+    # The words around both ends of a run, and around the same places in the earlier texts.
+    own = F.struct("run.doc_id", "run.text_hash", F.col("run.first").alias("at"))
+    own_last = F.struct("run.doc_id", "run.text_hash", (F.col("run.last") - length).alias("at"))
+    places = [("own_before", own), ("before", F.col("first_source")), ("own_after", own_last), ("after", F.col("last_source"))]
+    asked = runs.select("run", F.explode(F.array(*[F.struct(F.lit(name).alias("role"), place.alias("place")) for name, place in places])).alias("a"))
+    asked = asked.select("run", "a.role", "a.place.doc_id", "a.place.text_hash", "a.place.at")
+    codes = word_codes(texts).dropDuplicates(["doc_id", "text_hash"])
+    around = F.when(F.col("role").endswith("before"),
+                    F.substring("codes", 4 * F.greatest(F.col("at") - reach, F.lit(0)) + 1, 4 * F.least(F.col("at"), F.lit(reach)))
+                    ).otherwise(F.substring("codes", 4 * (F.col("at") + length) + 1, F.lit(4 * reach)))
+    ends = (asked.join(codes, ["doc_id", "text_hash"]).select("run", "role", around.alias("around")).groupBy("run")
+            .agg(*[F.max(F.when(F.col("role") == name, F.col("around"))).alias(name) for name, _ in places]))
+    return (ends.select("run.doc_id", "run.text_hash",
+                        (F.col("run.first") - _agreeing(F.col("own_before"), F.col("before"), True)).alias("first"),
+                        (F.col("run.last") + _agreeing(F.col("own_after"), F.col("after"), False)).alias("last"))
+            .where(F.col("last") - F.col("first") >= min_words)
+            .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs")))
 
 
 def _without(pieces: Column, runs: Column) -> Column:
@@ -160,14 +157,12 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     they are, NULL stays NULL, and rows that repeat id and text count as one
     document. All other columns are kept; ``n_removed`` is replaced.
     """
-    runs = repeated_passages(docs, min_words).select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
-                                                     F.col("runs").alias("_runs"))
-    joined = docs.drop("n_removed").join(
-        runs, docs["doc_id"].cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
+    runs = repeated_passages(docs, min_words).toDF("_doc", "_hash", "_runs")
+    doc_id, text_hash = _identified(docs)
+    joined = docs.drop("n_removed").join(runs, (doc_id == F.col("_doc")) & (text_hash == F.col("_hash")), "left")
     pieces = F.split(F.btrim("text", F.lit(_WHITE)), r"(?<=\s)(?=\S)")
-    cut = _let(_let(_words(F.col("text")), lambda w: _extended(w, F.col("_runs"), min_words)), lambda r: F.when(
-        F.size(r) > 0, _let(pieces, lambda p: _let(_without(p, r), lambda kept: F.struct(
-            F.array_join(kept, "").alias("text"), (F.size(p) - F.size(kept)).alias("n_removed"))))))
+    cut = _let(pieces, lambda p: _let(_without(p, F.col("_runs")), lambda kept: F.struct(
+        F.array_join(kept, "").alias("text"), (F.size(p) - F.size(kept)).alias("n_removed"))))
     columns = [c for c in docs.columns if c != "n_removed"]
     return (joined.withColumn("_cut", F.when(F.col("_runs").isNotNull(), cut))
             .select(*[F.coalesce("_cut.text", "text").alias("text") if c == "text" else F.col(c) for c in columns],

@@ -27,7 +27,7 @@ def brute_force(docs, least):
 @pytest.mark.parametrize("least", [12, 50])
 def test_matches_brute_force(spark, prose, least):
     rng = random.Random(least)
-    pool = [prose(rng.choice([least // 2, rng.randint(least, 3 * least)]), n) for n in range(9)]
+    pool = [prose(rng.choice([least // 3, rng.randint(least, 3 * least)]), n) for n in range(9)]
     docs = []
     for i in range(60):  # passages begin and end within lines, with other words around them
         parts = [rng.choice(pool) if rng.random() < 0.4 else prose(rng.randint(1, 30), 1000 + 10 * i + j) for j in range(rng.randint(1, 9))]
