@@ -152,8 +152,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     with the least ``doc_id`` stays, or the first within a document; documents
     without an id come first. Passages are judged on the input, and white space
     behind a removed word goes with it. The case of ASCII letters does not matter.
-    A fingerprint is compared with its first position only: if a shorter piece of
-    a passage stood there, some words at the passage's ends can stay. Texts without such passages stay as
+    A fingerprint is compared with its first position only. If just a shorter piece
+    of a passage stood there, words at the passage's ends can stay, and a passage
+    of less than twice ``min_words`` words can stay whole. Texts without such passages stay as
     they are, NULL stays NULL, and rows that repeat id and text count as one
     document. All other columns are kept; ``n_removed`` is replaced.
     """

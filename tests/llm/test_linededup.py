@@ -29,8 +29,10 @@ def test_matches_brute_force(spark, prose, least):
     rng = random.Random(least)
     pool = [prose(rng.choice([least // 3, rng.randint(least, 3 * least)]), n) for n in range(9)]
     docs = []
-    for i in range(60):  # passages begin and end within lines, with other words around them
-        parts = [rng.choice(pool) if rng.random() < 0.4 else prose(rng.randint(1, 30), 1000 + 10 * i + j) for j in range(rng.randint(1, 9))]
+    for i in range(60):  # passages begin and end within lines, between words that no other text has
+        parts = []
+        for j in range(rng.randint(1, 9)):
+            parts += [rng.choice(pool)] * (rng.random() < 0.6) + [f"own{i}x{j}x{n}" for n in range(rng.randint(1, 20))]
         docs.append((i, "".join((w.title() if rng.random() < 0.1 else w) + rng.choice([" ", " ", "\n", " \n\n"]) for w in " ".join(parts).split())))
     docs += [(70, None), (71, ""), (72, " \n")]
     got = remove_repeated_passages(spark.createDataFrame(docs, "doc_id int, text string").repartition(3), least).orderBy("doc_id").collect()
