@@ -28,8 +28,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that stood earlier; those of which nothing else is left go."""
-    cut = remove_repeated_passages(docs).where((F.col("n_removed") == 0) | (F.trim(F.translate("text", "\n\r\t", "   ")) != ""))
+    """Documents without passages that stood earlier; those of which such passages make up four fifths or more go."""
+    cut = remove_repeated_passages(docs).where((F.col("n_removed") == 0) | (4 * F.regexp_count("text", F.lit(r"\S+")) > F.col("n_removed")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
                              .cast(docs.schema["n_chars"].dataType))
