@@ -16,10 +16,17 @@ from pyspark.sql import functions as F
 from grantflow.operators.ordering import positions
 
 LISTED_PAIRS = 200
+#: Memberships whose partners one task brings together, on average.
+TASK_MEMBERSHIPS = 100_000
 #: Bits in one bitmap of Spark's bitmap functions.
 _RANGE = 32768
 
 
+def tasks_for(memberships: DataFrame) -> int:
+    """So many tasks that each gets the partners of a bounded number of memberships."""
+    return max(memberships.sparkSession.sparkContext.defaultParallelism, memberships.count() // TASK_MEMBERSHIPS + 1)
+
+
 def reached_partners(members: DataFrame, partners: DataFrame, listed: int = LISTED_PAIRS) -> DataFrame:
     """Per ``member``, ``n_partners``: the distinct partners of its groups.
 
@@ -48,8 +55,9 @@ def reached_partners(members: DataFrame, partners: DataFrame, listed: int = LIST
               .groupBy("shared").agg(F.sum(F.bitmap_count("bits")).alias("n")))
     over_large = our_groups.join(merged, "shared").select("member", "n")
 
+    # Hardly any pair repeats within a task, so looking for repeats before the pairs are dealt would only fill its memory.
     pairs = (ours.where("not large").select("member", "group").join(theirs.where("not large").select("partner", "group"), "group")
-             .select("member", "partner").distinct()
+             .select("member", "partner").repartition(tasks_for(members), "member").distinct()
              .join(our_groups, "member", "left").join(their_groups, "partner", "left")
              .where(~F.coalesce(F.arrays_overlap("shared", "theirs"), F.lit(False))))
     over_small = pairs.groupBy("member").agg(F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.operators.reach import LISTED_PAIRS, reached_partners
+from grantflow.operators.reach import LISTED_PAIRS, reached_partners, tasks_for
 from grantflow.sources.extracts import combine_programmes
 from grantflow.sources.tables import Landing
 
@@ -36,7 +36,7 @@ def partner_counts(orgs: DataFrame, within: Sequence[str] = (), listed: int = LI
     located = rows.where(F.col("country").isNotNull()).distinct().groupBy("group", "country").agg(
         F.count(F.lit(1)).alias("n"), F.min("member").alias("only"))
     countries = (members.join(located, "group").where((F.col("n") > 1) | (F.col("only") != F.col("member")))
-                 .select("member", "country").distinct().groupBy("member").agg(F.count(F.lit(1)).alias("n_countries")))
+                 .select("member", "country").repartition(tasks_for(members), "member").distinct().groupBy("member").agg(F.count(F.lit(1)).alias("n_countries")))
     projects = members.groupBy("member").agg(F.count("group.projectID").alias("n_projects"))
     counted = projects.join(reached, "member", "left").join(countries, "member", "left")
     return counted.select(*[F.col(f"member.{k}").alias(k) for k in keys],

@@ -6,8 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from grantflow.operators import reach
 from grantflow.operators.reach import reached_partners
-from grantflow.plans.network import potential_partners
+from grantflow.plans.network import partner_counts, potential_partners
 
 
 def test_reached_partners_equal_plain_sets(spark):
@@ -38,3 +39,13 @@ def test_potential_partners_of_a_very_large_project(spark):
     plan = potential_partners(orgs, "NZ")
     got = {r["organisationID"]: (r["name"], r["country"], r["n_bridges"], r["n_projects"]) for r in plan.collect()}
     assert got == {i: (f"Org {i}", "DE", 2000, 1) for i in range(2000, 4000)}
+
+
+def test_more_memberships_get_more_tasks(spark, monkeypatch):
+    """Partners and their countries are told apart in tasks that each see a bounded number of memberships."""
+    monkeypatch.setattr(reach, "TASK_MEMBERSHIPS", 10)
+    orgs = spark.range(1000).select(F.col("id").alias("organisationID"), (F.col("id") % 100).alias("projectID"), F.lit("DE").alias("country"))
+    counts = partner_counts(orgs)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression [member#") == 2
+    assert ", 101" in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r)[1:] for r in counts.collect()} == {(9, 1, 1)}
