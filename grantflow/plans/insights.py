@@ -9,7 +9,8 @@ propagation over the organisation-project graph.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,8 +120,9 @@ def funding_by_level(orgs: DataFrame, projects: DataFrame) -> DataFrame:
 
     ``by_programme``, ``by_country`` and ``by_year`` tell which columns a row is
     for; a NULL in one of those is a value of its own. Rows and money are added
-    up once at the finest level; projects and organisations are counted as
-    distinct at each level, after removing repeats inside the tasks.
+    up once at the finest level. Each project and organisation is brought
+    together first and then counts once in every level's rows it belongs to, so
+    tasks keep totals only, no sets of IDs.
     """
     levels = ["frameworkProgramme", "country", "start_year"]
     flags = ["by_programme", "by_country", "by_year"]
@@ -129,13 +131,21 @@ def funding_by_level(orgs: DataFrame, projects: DataFrame) -> DataFrame:
     finest = rows.groupBy(*levels).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("ecContribution") > 0).alias("f"),
                                        F.sum("ecContribution").alias("s"))
 
-    def at_each_level(table: DataFrame, **measures: Column) -> DataFrame:
-        named = [m.alias(name) for name, m in measures.items()]
-        return table.cube(*levels).agg(*[(F.grouping(c) == 0).alias(flag) for c, flag in zip(levels, flags)], *named)
+    totals = finest.cube(*levels).agg(*[(F.grouping(c) == 0).alias(flag) for c, flag in zip(levels, flags)],
+                                      F.sum("n").alias("n_rows"), F.sum("f").alias("funded_rows"), F.sum("s").alias("funding"))
 
-    parts = [at_each_level(finest, n_rows=F.sum("n"), funded_rows=F.sum("f"), funding=F.sum("s")),
-             at_each_level(rows.select(*levels, "projectID"), n_projects=F.count_distinct("projectID")),
-             at_each_level(rows.select(*levels, "organisationID"), n_orgs=F.count_distinct("organisationID"))]
+    def counted_once(key: str, name: str) -> DataFrame:
+        """How many different values of ``key`` each row of each level has."""
+        def at_level(chosen: tuple[bool, ...]) -> Callable[[Column], Column]:
+            return lambda row: F.struct(*[F.lit(c).alias(flag) for c, flag in zip(chosen, flags)],
+                                        *[F.when(F.lit(c), row[level]).alias(level) for c, level in zip(chosen, levels)])
+
+        found = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*levels)).alias("found"))
+        every = F.flatten(F.array(*[F.array_distinct(F.transform("found", at_level(chosen)))
+                                    for chosen in product([True, False], repeat=len(levels))]))
+        return found.select(F.explode(every).alias("at")).groupBy("at").agg(F.count(F.lit(1)).alias(name)).select("at.*", name)
+
+    parts = [totals, counted_once("projectID", "n_projects"), counted_once("organisationID", "n_orgs")]
     counts = ["n_rows", "n_projects", "n_orgs", "funded_rows"]
     return (parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
             .groupBy(*flags, *levels).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],

@@ -137,3 +137,18 @@ def test_selected_countries_agree_with_all_countries(spark, folder):
     assert codes
     cols = selected.columns
     assert sorted(spark_rows(selected, cols)) == sorted(spark_rows(everyone.where(F.col("country").isin(codes)), cols))
+
+
+def test_levels_are_counted_without_copies_of_every_id(spark):
+    """Only the totals are repeated for each level; repeating IDs would fill the tasks' memory."""
+    orgs = spark.createDataFrame([("FP7", "DE", 1, 7, 5), ("FP7", None, 1, 7, None), ("H2020", "DE", 2, None, -1), ("H2020", "DE", 2, 7, 3)],
+                                 "frameworkProgramme string, country string, projectID long, organisationID long, ecContribution int")
+    projects = spark.createDataFrame([(1, "2015-03-01", 1, 1)], "projectID long, startDate string, prog_rank int, src_row long")
+    levels = I.funding_by_level(orgs.withColumn("ecContribution", F.col("ecContribution").cast("decimal(20,2)")), projects.withColumn("startDate", F.to_date("startDate")))
+    assert levels._jdf.queryExecution().optimizedPlan().toString().count("Expand [") == 1
+    got = {tuple(r)[:6]: tuple(r)[6:10] for r in levels.select(
+        "by_programme", "by_country", "by_year", "frameworkProgramme", "country", "start_year", "n_rows", "n_projects", "n_orgs", "funded_rows").collect()}
+    assert got[False, False, False, None, None, None] == (4, 2, 1, 2)
+    assert got[False, True, False, None, None, None] == (1, 1, 1, 0)
+    assert got[False, False, True, None, None, None] == (2, 1, 1, 1)
+    assert got[True, True, True, "FP7", "DE", 2015] == (1, 1, 1, 1)
