@@ -1,37 +1,34 @@
 """Removal of repeated passages by winnowing, within lines and across them.
 
-Passages rarely begin and end with a line, so lines are compared word by word.
-Every stretch of half of ``min_words`` words has a hash, and in each
-window of such stretches the least hash is selected as a fingerprint. Selection
-depends on the window's words alone, so two equal passages of ``min_words``
-words always share a fingerprint.
-Each fingerprint is joined with its first position in the corpus. Fingerprints
-found earlier and next to each other make a run, both ends of a run are
+Passages rarely begin and end with a line, so texts are compared word by word.
+Every word has a code, and in each window of words the place of the least code
+is selected. The stretch of half of ``min_words`` words from there on is a
+fingerprint. Selection depends on the window's words alone, so two equal
+passages of ``min_words`` words always share a fingerprint.
+Each fingerprint is compared with its first position in the corpus. Fingerprints
+next to each other that stood next to each other there make a run, both ends of a run are
 extended by comparing the words around the two positions, and runs of
 ``min_words`` words or more are cut.
 
-Fingerprints are computed on Arrow batches; everything else is DataFrame
-operations. Frequent fingerprints are combined before they are shuffled, and no
-pairs are formed. They are written to the shared working folder first, so a
-lost executor does not compute them again.
+Everything is DataFrame operations, so the work stays inside the JVM, and no
+pairs are formed. Words are coded once: fingerprints and the comparison of ends
+read the same shuffled codes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import string
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantflow.llm.decontamination import winnow
-from grantflow.llm.words import NON_SPACE, gram_hashes, row_of, text_bytes, word_hashes
-from grantflow.session import ship_package, work_dir
 from grantflow.sources.tables import read_table
 
 MIN_WORDS = 50
 _WHITE = " \t\n\x0b\f\r"
+# A twelfth of all codes lie below.
+_LOW = -(1 << 31) + (1 << 32) // 12
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,48 +41,53 @@ def _fingerprint_words(min_words: int) -> int:
     return max(1, min_words // 2)
 
 
-def fingerprints(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Selected positions ``at`` (in words, from 0) of ``texts`` (``doc_id``, ``text_hash``, ``text``) with their fingerprints."""
-    length = _fingerprint_words(min_words)
+def word_codes(text: Column) -> Column:
+    """A number for each word of ``text``, the same for ASCII letters of either case."""
+    def code(word: Column) -> Column:
+        ascii_only = F.octet_length(word) == F.char_length(word)
+        return F.hash(F.when(ascii_only, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase)))
+
+    return F.transform(F.split(F.btrim(text, F.lit(_WHITE)), r"\s+"), code)
+
+
+def _selected(codes: Column, length: int, width: int) -> Column:
+    """Places of the least code in every ``width`` places from which ``length`` words follow.
 
-    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, offsets = word_hashes(*text_bytes(batch.column("text")), NON_SPACE)
-            grams, row = gram_hashes(hashes, length), row_of(offsets)
-            # Only grams within one text count.
-            ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-            whole = np.flatnonzero(np.arange(len(grams)) < ends[row[:len(grams)]])
-            own = np.concatenate([[0], np.cumsum(ends - offsets[:-1])])
-            at = whole[winnow(grams[whole], own, min_words - length + 1)]
-            ids = [batch.column(name).take(pa.array(row[at])) for name in ("doc_id", "text_hash")]
-            yield pa.RecordBatch.from_arrays([*ids, pa.array(at - offsets[row[at]], pa.int32()), pa.array(grams[at].view(np.int64))],
-                                             ["doc_id", "text_hash", "at", "fingerprint"])
+    All codes below ``_LOW`` are selected. That includes the least one of each window that
+    has any, so only windows without them are looked at one by one.
+    """
+    def least(start: Column) -> Column:
+        return _let(F.slice(codes, start + 1, F.lit(width)), lambda w: (start + F.array_position(w, F.array_min(w)) - 1).cast("int"))
+
+    end = F.size(codes) - length + 1
+    low = F.filter(F.sequence(F.lit(0), end - 1), lambda i: F.get(codes, i) < _LOW)
 
-    ship_package(texts.sparkSession)
-    return texts.mapInArrow(select, "doc_id long, text_hash int, at int, fingerprint long")
+    def between(low: Column) -> Column:
+        edges = F.concat(F.array(F.lit(-1)), low, F.array(end))
+        starts = _let(edges, lambda e: F.filter(F.transform(e, lambda a, i: F.struct((a + 1).alias("first"), (F.get(e, i + 1) - width).alias("last"))),
+                                                lambda s: s["last"] >= s["first"]))
+        return F.array_distinct(F.flatten(F.transform(starts, lambda s: F.transform(F.sequence(s["first"], s["last"]), least))))
 
+    return _let(low, lambda low: F.concat(low, between(low)))
 
-def word_codes(texts: DataFrame) -> DataFrame:
-    """The words of ``texts`` (``doc_id``, ``text_hash``, ``text``) as ``codes`` of four bytes each."""
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, offsets = word_hashes(*text_bytes(batch.column("text")), NON_SPACE)
-            codes = hashes.astype("<u4")
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"),
-                 pa.array([codes[a:z].tobytes() for a, z in zip(offsets, offsets[1:])], pa.binary())], ["doc_id", "text_hash", "codes"])
 
-    ship_package(texts.sparkSession)
-    return texts.mapInArrow(encode, "doc_id long, text_hash int, codes binary")
+def fingerprints(coded: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Selected positions ``at`` (in words, from 0) of ``coded`` texts (``doc_id``, ``text_hash``, ``codes``) with their fingerprints."""
+    length = _fingerprint_words(min_words)
+
+    def found(codes: Column) -> Column:
+        return F.transform(_selected(codes, length, min_words - length + 1), lambda at: F.struct(
+            at.alias("at"), F.xxhash64(*[F.get(codes, at + i) for i in range(length)]).alias("fingerprint")))
 
+    # Arrays read from a shuffle are copied whole by each slice, those made by transform are not.
+    found = F.when(F.size("codes") >= min_words, _let(F.transform("codes", lambda code: code), found))
+    return coded.select("doc_id", "text_hash", F.explode(found).alias("f")).select("doc_id", "text_hash", "f.at", "f.fingerprint")
 
-def _agreeing(a: Column, b: Column, at_end: bool) -> Column:
-    """How many words two pieces of codes have in common at their beginnings or ends."""
-    def part(codes: Column, n: Column) -> Column:
-        return F.substring(codes, F.length(codes) - 4 * n + 1 if at_end else F.lit(1), 4 * n)
 
-    most = (F.least(F.length(a), F.length(b)) / 4).cast("int")
-    return F.array_max(F.filter(F.sequence(F.lit(0), most), lambda n: part(a, n) == part(b, n)))
+def _agreeing(a: Column, b: Column) -> Column:
+    """How many codes two arrays have in common at their beginnings."""
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
+    return F.when(differs > 0, differs - 1).otherwise(F.size(a)).cast("int")
 
 
 def _identified(docs: DataFrame) -> list[Column]:
@@ -97,19 +99,20 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: per document the ``runs`` of words, from ``first`` up to and without ``last``."""
     length = _fingerprint_words(min_words)
     reach = min_words - length
-    texts = docs.select(*_identified(docs), F.col("text").cast("string"))
-    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "passages")
-    fingerprints(texts, min_words).write.parquet(f"{path}/fingerprints")
-    found = spark.read.parquet(f"{path}/fingerprints").select(F.struct("doc_id", "text_hash", "at").alias("place"), "fingerprint")
-    earliest = (found.groupBy("fingerprint").agg(F.min("place").alias("source"), F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).drop("n"))
-    marks = (found.join(earliest, "fingerprint").where(F.col("place") > F.col("source"))
+    coded = (docs.where(F.col("text").rlike(r"\S")).select(*_identified(docs), word_codes(F.col("text").cast("string")).alias("codes"))
+             .repartition("doc_id", "text_hash"))
+    found = fingerprints(coded, min_words).repartition("fingerprint").select(F.struct("doc_id", "text_hash", "at").alias("place"), "fingerprint")
+    marks = (found.withColumn("source", F.min("place").over(Window.partitionBy("fingerprint"))).where(F.col("place") > F.col("source"))
              .groupBy("place.doc_id", "place.text_hash")
              .agg(F.array_sort(F.collect_set(F.struct("place.at", "source"))).alias("marks")))
 
     def apart(a: Column, b: Column) -> Column:
-        # Within one passage, the next fingerprint is never farther than the window's width.
-        return F.coalesce(b["at"] > a["at"] + reach + 1, F.lit(True))
+        # Within one passage, the next fingerprint follows without a gap, and as far on in the earlier text.
+        # Where one word is repeated, all its fingerprints are the same and have one earlier place.
+        step, before, after = b["at"] - a["at"], a["source"], b["source"]
+        together = ((step <= length) & after["at"].isin(before["at"] + step, before["at"])
+                    & (after["doc_id"] == before["doc_id"]) & (after["text_hash"] == before["text_hash"]))
+        return ~F.coalesce(together, F.lit(False))
 
     firsts = F.filter("marks", lambda m, i: apart(F.get("marks", i - 1), m))
     lasts = F.filter("marks", lambda m, i: apart(m, F.get("marks", i + 1)))
@@ -122,16 +125,18 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     places = [("own_before", own), ("before", F.col("first_source")), ("own_after", own_last), ("after", F.col("last_source"))]
     asked = runs.select("run", F.explode(F.array(*[F.struct(F.lit(name).alias("role"), place.alias("place")) for name, place in places])).alias("a"))
     asked = asked.select("run", "a.role", "a.place.doc_id", "a.place.text_hash", "a.place.at")
-    codes = word_codes(texts).dropDuplicates(["doc_id", "text_hash"])
+    # Words before a run are compared from the run outwards.
     around = F.when(F.col("role").endswith("before"),
-                    F.substring("codes", 4 * F.greatest(F.col("at") - reach, F.lit(0)) + 1, 4 * F.least(F.col("at"), F.lit(reach)))
-                    ).otherwise(F.substring("codes", 4 * (F.col("at") + length) + 1, F.lit(4 * reach)))
-    ends = (asked.join(codes, ["doc_id", "text_hash"]).select("run", "role", around.alias("around")).groupBy("run")
+                    F.reverse(F.slice("codes", F.greatest(F.col("at") - reach, F.lit(0)) + 1, F.least(F.col("at"), F.lit(reach))))
+                    ).otherwise(F.slice("codes", F.col("at") + length + 1, F.lit(reach)))
+    ends = (asked.join(coded.dropDuplicates(["doc_id", "text_hash"]), ["doc_id", "text_hash"]).select("run", "role", around.alias("around")).groupBy("run")
             .agg(*[F.max(F.when(F.col("role") == name, F.col("around"))).alias(name) for name, _ in places]))
     return (ends.select("run.doc_id", "run.text_hash",
-                        (F.col("run.first") - _agreeing(F.col("own_before"), F.col("before"), True)).alias("first"),
-                        (F.col("run.last") + _agreeing(F.col("own_after"), F.col("after"), False)).alias("last"))
+                        (F.col("run.first") - _agreeing(F.col("own_before"), F.col("before"))).alias("first"),
+                        (F.col("run.last") + _agreeing(F.col("own_after"), F.col("after"))).alias("last"))
             .where(F.col("last") - F.col("first") >= min_words)
+            # Runs may overlap; their ends must ascend.
+            .withColumn("last", F.max("last").over(Window.partitionBy("doc_id", "text_hash").orderBy("first", "last")))
             .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs")))
 
 

@@ -52,3 +52,14 @@ def test_odd_rows_and_columns(spark, prose):
     assert texts[None] == (f"a\n{passage}\nb", 0) and texts[1] == ("", 60) and texts[2] == ("x\ny", 60)
     assert passage not in texts[3][0] and texts[3][1] > 2900
     assert got.count() == 5 and remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_passages_in_a_new_order_stay(spark, prose):
+    first, second = prose(40, 3), prose(40, 4)
+    docs = spark.createDataFrame([(1, f"{first} {second}"), (2, f"{second} {first}"), (3, f"{first} {second}")], "doc_id long, text string")
+    assert [r["n_removed"] for r in remove_repeated_passages(docs).orderBy("doc_id").collect()] == [0, 0, 80]
+
+
+def test_runs_without_python(spark, prose):
+    plan = remove_repeated_passages(spark.createDataFrame([(1, prose(60, 5))], "doc_id long, text string"))._jdf.queryExecution().toString()
+    assert "MapInArrow" not in plan and "Python" not in plan
